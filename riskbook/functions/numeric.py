@@ -24,19 +24,24 @@ def half_even(col: Column, digits: int) -> Column:
     return F.bround(col.cast("double"), digits)
 
 
+def ratio_half_up_units(num: Column, den: Column, digits: int, times: int = 1) -> Column:
+    """``round(times * num / den, digits) * 10**digits`` as an exact DECIMAL(38,0) integer."""
+    n = num.cast(_WIDE)
+    d = F.nullif(den.cast(_WIDE), F.lit(0).cast(_WIDE))
+    a = F.abs(n) * F.lit(2 * times * 10**digits).cast(_WIDE) + F.abs(d)
+    b = F.abs(d) * F.lit(2).cast(_WIDE)
+    q = ((a - F.pmod(a, b)) / b).cast(_WIDE)
+    return F.when((n < 0) != (d < 0), -q).otherwise(q)
+
+
 def ratio_half_up(num: Column, den: Column, digits: int, times: int = 1) -> Column:
     """``round(times * num / den, digits)`` half away from zero, exact for integral inputs.
 
     Null when ``den`` is 0 or null. Works on DECIMAL(38,0) so sums of money do not overflow:
     floor(a / b) is taken as (a - pmod(a, b)) / b, which is an exact integer quotient.
     """
-    n = num.cast(_WIDE)
-    d = F.nullif(den.cast(_WIDE), F.lit(0).cast(_WIDE))
-    a = F.abs(n) * F.lit(2 * times * 10**digits).cast(_WIDE) + F.abs(d)
-    b = F.abs(d) * F.lit(2).cast(_WIDE)
-    q = ((a - F.pmod(a, b)) / b).cast(_WIDE)
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return (signed.cast("double") / F.lit(float(10**digits))).cast("double")
+    units = ratio_half_up_units(num, den, digits, times)
+    return (units.cast("double") / F.lit(float(10**digits))).cast("double")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
@@ -60,6 +65,15 @@ def sql_ratio_half_up(num: str, den: str, digits: int, times: int = 1) -> str:
     )
 
 
+def sql_ratio_half_up_units(num: str, den: str, digits: int, times: int = 1) -> str:
+    k = 2 * times * 10**digits
+    return (
+        f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL ELSE "
+        f"sign(CAST({num} AS HUGEINT)) * sign(CAST({den} AS HUGEINT)) * "
+        f"((abs(CAST({num} AS HUGEINT)) * {k} + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) END)"
+    )
+
+
 def sql_half_up(expr: str, digits: int) -> str:
     k = float(10**digits)
     return f"(sign({expr}) * floor(abs({expr}) * {k} + 0.5) / {k})::DOUBLE"
