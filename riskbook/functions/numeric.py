@@ -20,8 +20,13 @@ def half_up(col: Column, digits: int) -> Column:
 
 
 def half_even(col: Column, digits: int) -> Column:
-    """Round half to even, as NumPy / pandas ``round`` does."""
-    return F.bround(col.cast("double"), digits)
+    """Round half to even exactly as NumPy / pandas ``round`` does: scale, ``rint``, unscale.
+
+    (``F.bround`` would round the shortest decimal string of the double instead, so 1.255 would
+    become 1.26 where NumPy gives 1.25.)
+    """
+    k = float(10**digits)
+    return (F.rint(col.cast("double") * F.lit(k)) / F.lit(k)).cast("double")
 
 
 def ratio_half_up_units(num: Column, den: Column, digits: int, times: int = 1) -> Column:

@@ -18,7 +18,11 @@ from riskbook.operators.prefix import row_numbers, running_totals
 from riskbook.schema import LOAN_COLUMNS
 
 col = F.col
-ALL = Window.partitionBy()  # over an already aggregated, bounded set of groups
+
+
+def _all() -> Window:
+    """Window over an already aggregated, bounded set of groups."""
+    return Window.partitionBy()
 
 
 def _amount():
@@ -219,7 +223,7 @@ def dti_segment_summary(fd: DataFrame) -> DataFrame:
         F.sum("DefaultFlag").cast("bigint").alias("total_defaults"),
         _default_rate(3).alias("default_rate"),
     )
-    return g.withColumn("pct_of_all_defaults", ratio_half_up(col("total_defaults"), F.sum("total_defaults").over(ALL), 2))
+    return g.withColumn("pct_of_all_defaults", ratio_half_up(col("total_defaults"), F.sum("total_defaults").over(_all()), 2))
 
 
 DTI_SEGMENT_SUMMARY_SQL = f"""WITH {FEATURE_DATA_CTE},
@@ -237,7 +241,7 @@ def credit_dti_matrix(fd: DataFrame) -> DataFrame:
         F.sum("DefaultFlag").cast("bigint").alias("total_defaults"),
         _default_rate(3).alias("default_rate"),
     )
-    return g.withColumn("contribution_to_defaults", ratio_half_up(col("total_defaults"), F.sum("total_defaults").over(ALL), 3))
+    return g.withColumn("contribution_to_defaults", ratio_half_up(col("total_defaults"), F.sum("total_defaults").over(_all()), 3))
 
 
 CREDIT_DTI_MATRIX_SQL = f"""WITH {FEATURE_DATA_CTE},

@@ -41,15 +41,6 @@ g AS (SELECT DefaultFlag, count(*) AS n FROM book WHERE DefaultFlag IS NOT NULL
 SELECT DefaultFlag, n, round_even(n / sum(n) OVER (), 4) * 100 AS share_pct FROM g"""
 
 
-def default_count_by_class(encoded: DataFrame) -> DataFrame:
-    """Negatives, positives and their ratio (the boosted model's positive-class weight)."""
-    agg = encoded.agg(
-        F.count(F.when(col("DefaultFlag") == 0, 1)).alias("negatives"),
-        F.count(F.when(col("DefaultFlag") == 1, 1)).alias("positives"),
-    )
-    return agg.select("negatives", "positives", (col("negatives") / F.nullif(col("positives").cast("double"), F.lit(0.0))).alias("neg_pos_ratio"))
-
-
 # ---------------------------------------------------------------- describe
 def loan_column_summary(book: DataFrame) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each numeric column."""
