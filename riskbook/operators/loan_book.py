@@ -22,11 +22,13 @@ _PAYLOAD = [col for col in LOAN_COLUMNS if col not in ("LoanID", "as_of")]
 def latest_loans(rows: DataFrame) -> DataFrame:
     """One row per LoanID: its row with the greatest ``as_of``.
 
-    A single hash-partitioned aggregation (partial per map task, final after the shuffle);
-    ``max`` over a struct led by ``as_of`` picks the newest row and is deterministic.
+    A single aggregation keyed by LoanID (partial per map task, final after the shuffle). Each
+    column is taken with its own ``max_by(column, as_of)``; rows sharing LoanID and as_of are
+    identical, so the columns come from one row. Separate aggregates let Catalyst drop the ones a
+    report does not use, so the scan reads only the needed columns.
     """
-    newest = F.max(F.struct(F.col("as_of"), *[F.col(c) for c in _PAYLOAD])).alias("_row")
-    return rows.groupBy("LoanID").agg(newest).select("LoanID", *[F.col(f"_row.{c}") for c in _PAYLOAD], F.col("_row.as_of"))
+    newest = [F.max_by(F.col(c), F.col("as_of")).alias(c) for c in _PAYLOAD]
+    return rows.groupBy("LoanID").agg(*newest, F.max("as_of").alias("as_of")).select(*LOAN_COLUMNS)
 
 
 def upsert_loans(book: DataFrame | None, batch: DataFrame) -> DataFrame:
