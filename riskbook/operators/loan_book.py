@@ -9,26 +9,23 @@ idempotent: batching, replaying a batch or restarting gives the same book.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.schema import LOAN_COLUMNS
 from riskbook.session import materialize
 from riskbook.sources.tables import read_loans
 
-_PAYLOAD = [col for col in LOAN_COLUMNS if col not in ("LoanID", "as_of")]
-
-
 def latest_loans(rows: DataFrame) -> DataFrame:
     """One row per LoanID: its row with the greatest ``as_of``.
 
-    A single aggregation keyed by LoanID (partial per map task, final after the shuffle). Each
-    column is taken with its own ``max_by(column, as_of)``; rows sharing LoanID and as_of are
-    identical, so the columns come from one row. Separate aggregates let Catalyst drop the ones a
-    report does not use, so the scan reads only the needed columns.
+    A top-1 per LoanID: ``row_number`` over LoanID ordered by ``as_of`` descending, kept where it
+    is 1. Catalyst plans it as a group limit before and after the shuffle by LoanID (a loan has at
+    most a few versions, so no key is hot), and columns a report does not use are pruned from the
+    scan. Rows sharing LoanID and as_of are identical, so which of them is kept does not matter.
     """
-    newest = [F.max_by(F.col(c), F.col("as_of")).alias(c) for c in _PAYLOAD]
-    return rows.groupBy("LoanID").agg(*newest, F.max("as_of").alias("as_of")).select(*LOAN_COLUMNS)
+    newest_first = Window.partitionBy("LoanID").orderBy(F.col("as_of").desc())
+    return rows.withColumn("_version", F.row_number().over(newest_first)).where(F.col("_version") == 1).select(*LOAN_COLUMNS)
 
 
 def upsert_loans(book: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskbook.functions.numeric import ratio_half_up, sql_ratio_half_up
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
 from riskbook.operators.quantiles import approx_quantiles, exact_quantiles, long_values
 from riskbook.schema import LOAN_COLUMNS, NUMERIC_INPUTS, PROFILED_NUMERIC
+from riskbook.sources.tables import read_loans
 
 col = F.col
 
@@ -316,3 +318,27 @@ def class_histograms_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_boxplot_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_boxplot_stats(loan_book(spark, data_dir))
+
+
+# ---------------------------------------------------------------- trend over extracts
+def extract_default_trend(loans: DataFrame) -> DataFrame:
+    """Per monthly extract: loans delivered, defaulted, pending and the default rate among known
+    outcomes - the time trend of the book (re-delivered rows count once)."""
+    rows = loans.select("LoanID", "as_of", "DefaultFlag").dropDuplicates(["LoanID", "as_of"])
+    g = rows.groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count(F.when(col("DefaultFlag") == 1, 1)).alias("defaulted"),
+        F.count(F.when(col("DefaultFlag").isNull(), 1)).alias("pending"),
+        F.count("DefaultFlag").alias("_known"),
+    )
+    return g.select("as_of", "loans", "defaulted", "pending", ratio_half_up(col("defaulted"), col("_known"), 2, 100).alias("default_rate_pct"))
+
+
+EXTRACT_DEFAULT_TREND_SQL = f"""WITH d AS (SELECT DISTINCT LoanID, as_of, DefaultFlag FROM loans),
+g AS (SELECT as_of, count(*) AS loans, count(*) FILTER (WHERE DefaultFlag = 1) AS defaulted,
+  count(*) FILTER (WHERE DefaultFlag IS NULL) AS pending, count(DefaultFlag) AS known FROM d GROUP BY 1)
+SELECT as_of, loans, defaulted, pending, {sql_ratio_half_up("defaulted", "known", 2, 100)} AS default_rate_pct FROM g"""
+
+
+def extract_default_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_default_trend(read_loans(spark, data_dir))

@@ -462,12 +462,20 @@ def export_risk_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_risk_features(clean_loans(spark, data_dir)).select("LoanID", *EXPORT_FEATURE_COLUMNS)
 
 
+_EXPORTS: dict[tuple, DataFrame] = {}
+
+
 def scored_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored export with the unrounded probability ``p``, written once as a table.
+    """Scored export with the unrounded probability ``p``, written once per run as a table.
 
-    Evaluation and dashboard reports all read this one snapshot instead of re-scoring; reading it
-    back also keeps the 24-term score expression out of their plans."""
-    return materialize(scored_export_with_score(clean_loans(spark, data_dir), model_in_force(spark, data_dir)), "scored_export_scores")
+    Evaluation and dashboard reports of the same session and data folder all read this one snapshot
+    instead of re-scoring; reading it back also keeps the 24-term score expression out of their
+    plans."""
+    model = model_in_force(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, model)
+    if key not in _EXPORTS:
+        _EXPORTS[key] = materialize(scored_export_with_score(clean_loans(spark, data_dir), model), "scored_export_scores")
+    return _EXPORTS[key]
 
 
 def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +483,9 @@ def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFra
     submissions land in the null-upload partition)."""
     scored = batch_application_scoring(read_applications(spark, data_dir), model_in_force(spark, data_dir))
     path = new_table_path(spark, "application_scores")
-    scored.write.mode("errorifexists").partitionBy("upload_id").parquet(path)
+    # rebalance by upload: few files per small upload, while AQE splits the bulk migration upload
+    # (a tenth of all requests) over several tasks instead of one
+    scored.hint("rebalance", "upload_id").write.mode("errorifexists").partitionBy("upload_id").parquet(path)
     back = spark.read.schema("request_id bigint, Prediction int, Probability double, upload_id bigint").parquet(path)
     return back.select("request_id", "upload_id", "Prediction", "Probability")
 
