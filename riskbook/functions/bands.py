@@ -211,3 +211,31 @@ def application_impact_amount(prob: Column, amount: Column) -> Column:
         .when(prob > F.lit(0.25), amount.cast("double") * F.lit(0.02))
         .otherwise(F.lit(None).cast("double"))
     )
+
+
+# ---------------------------------------------------------------- parameterised decision
+# Approve / review / reject cut-offs on a default probability, as each surface documents them:
+# (low cut-off, high cut-off, interval closure, labels).
+DECISION_PRESETS = {
+    "dashboard": (0.25, 0.30, "left", ("Approve", "Review", "Reject")),
+    "policy_note": (0.25, 0.50, "left", ("Approve", "Review", "Reject")),
+    "export": (0.22, 0.30, "right", ("Auto Approve", "Manual Review", "Auto Reject")),
+    "screen": (0.25, 0.50, "left", ("Approve Loan", "Approve with Higher Interest", "Reject Loan")),
+}
+
+
+def decide(prob: Column, low: float, high: float, closed: str = "left", labels: tuple[str, str, str] = ("Approve", "Review", "Reject")) -> Column:
+    """Three-way decision on a probability.
+
+    ``closed="left"``: p < low, low <= p < high, p >= high. ``closed="right"``: (0, low], (low, high],
+    (high, 1], with p outside (0, 1] giving null, as a right-closed binning does.
+    """
+    approve, review, reject = labels
+    if closed == "left":
+        return F.when(prob.isNull(), F.lit(None).cast("string")).when(prob < F.lit(low), approve).when(prob < F.lit(high), review).otherwise(reject)
+    return right_closed(prob, [0, low, high, 1], [approve, review, reject])
+
+
+def decide_preset(prob: Column, preset: str) -> Column:
+    low, high, closed, labels = DECISION_PRESETS[preset]
+    return decide(prob, low, high, closed, labels)

@@ -11,6 +11,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskbook.functions.numeric import ratio_half_up, sql_ratio_half_up
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
@@ -26,6 +27,11 @@ def complete_rows(book: DataFrame) -> DataFrame:
     return book.dropna(how="any", subset=LOAN_COLUMNS)
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df`` (integral, fractional and decimal), in order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+
+
 def _names(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "column_name string, _pos int")
 

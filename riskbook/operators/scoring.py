@@ -20,7 +20,7 @@ from riskbook.operators.features import FEATURE_DATA_CTE, clean_loans
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
 from riskbook.operators.profiling import complete_rows
 from riskbook.session import materialize, new_table_path
-from riskbook.schema import DUMMY_FEATURES, ENCODED_FEATURES, LOAN_COLUMNS, NUMERIC_INPUTS
+from riskbook.schema import APPLICATION_SCHEMA, DUMMY_FEATURES, ENCODED_FEATURES, LOAN_COLUMNS, NUMERIC_INPUTS
 from riskbook.sources.tables import read_applications, read_model_terms, read_uploads
 
 col = F.col
@@ -356,6 +356,17 @@ def decide_applications(scored: DataFrame) -> DataFrame:
     )
 
 
+def score_applicant(spark: SparkSession, model: SavedModel, applicant: dict) -> DataFrame:
+    """Decision for one applicant given as a dict of the 16 applicant fields: a one-row DataFrame
+    through exactly the code path of batch scoring."""
+    row = {f.name: applicant.get(f.name) for f in APPLICATION_SCHEMA.fields}
+    row["request_id"] = row.get("request_id") or 0
+    df = spark.createDataFrame([tuple(row[f.name] for f in APPLICATION_SCHEMA.fields)], APPLICATION_SCHEMA)
+    return decide_applications(score_applications(df, model)).select(
+        col("Probability").alias("probability"), "Prediction", "decision", "impact_label", "impact_amount"
+    )
+
+
 def application_decisions(apps: DataFrame, model: SavedModel) -> DataFrame:
     decided = decide_applications(score_applications(distinct_requests(apps), model))
     return decided.select("request_id", "LoanAmount", col("Probability").alias("probability"), "decision", "impact_label", "impact_amount")

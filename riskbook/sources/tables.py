@@ -39,7 +39,8 @@ def read_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[str, str] | None = None) -> DataFrame:
-    """Read headed CSV files with a declared schema; unparsable rows keep nulls (PERMISSIVE).
+    """Read headed CSV files with a declared schema; unparsable fields become null (PERMISSIVE) and
+    spaces around values are kept.
 
     ``rename`` maps source header names to canonical ones (e.g. a ``Default`` target column
     delivered under that name becomes ``DefaultFlag``).
@@ -47,7 +48,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[
     rename = rename or {}
     inverse = {v: k for k, v in rename.items()}
     source_schema = T.StructType([T.StructField(inverse.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(source_schema).csv(path)
+    df = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(source_schema)
+        .csv(path)
+    )
     for src, dst in rename.items():
         df = df.withColumnRenamed(src, dst)
     return df
@@ -66,5 +74,12 @@ def read_applicant_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV without an index column (one directory of part files)."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Headed CSV without an index column (one directory of part files). Values keep their leading
+    and trailing spaces: raw category spellings are data."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
