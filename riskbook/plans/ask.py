@@ -149,13 +149,18 @@ def match_topic(question: str) -> Topic | None:
     return max(hits, key=lambda t: len(t.keywords)) if hits else None
 
 
-def _summarise(topic: Topic, rows: list) -> str:
-    if not rows:
-        return "No loans match."
+def _summarise(topic: Topic, result: DataFrame) -> str:
+    """One sentence from a result: the first row, or the five highest groups of a rate list (only
+    those five rows and a group count reach the driver, however many categories exist)."""
     if topic.phrase == "list":
-        top = rows[:5]
-        return "Default rate: " + "; ".join(f"{r['category']} {r['rate']}%" for r in top) + ("" if len(rows) <= 5 else f"; ... ({len(rows)} groups)")
-    return topic.phrase.format(**rows[0].asDict())
+        top = result.limit(5).collect()
+        if not top:
+            return "No loans match."
+        groups = result.count()
+        listed = "; ".join(f"{r['category']} {r['rate']}%" for r in top)
+        return "Default rate: " + listed + ("" if groups <= 5 else f"; ... ({groups} groups)")
+    first = result.limit(1).collect()
+    return topic.phrase.format(**first[0].asDict()) if first else "No loans match."
 
 
 SAMPLE_QUESTIONS = [
@@ -170,13 +175,11 @@ SAMPLE_QUESTIONS = [
 
 
 def answer_question(spark: SparkSession, data_dir: str, question: str) -> tuple[str, str | None, str]:
-    """(question, SQL run, plain-English answer). Results summarised here are aggregates over a
-    handful of groups, so bringing them to the driver is bounded."""
+    """(question, SQL run, plain-English answer)."""
     topic = match_topic(question)
     if topic is None:
         return question, None, "Supported topics: " + ", ".join(t.name for t in CATALOGUE)
-    rows = readonly_sql(spark, data_dir, topic.sql).collect()
-    return question, topic.sql, _summarise(topic, rows)
+    return question, topic.sql, _summarise(topic, readonly_sql(spark, data_dir, topic.sql))
 
 
 def agent_question_answering_job(spark: SparkSession, data_dir: str) -> DataFrame:
