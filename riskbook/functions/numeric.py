@@ -59,7 +59,7 @@ def cents(rate: Column) -> Column:
     return (rate * F.lit(100)).cast("bigint")
 
 
-# DuckDB twins of the helpers above, used by the reference SQL of each report.
+# DuckDB twins of the helpers above, used by the SQL definition of each report.
 def sql_ratio_half_up(num: str, den: str, digits: int, times: int = 1) -> str:
     k = 2 * times * 10**digits
     return (

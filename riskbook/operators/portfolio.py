@@ -25,10 +25,6 @@ def _all() -> Window:
     return Window.partitionBy()
 
 
-def _amount():
-    return col("LoanAmount").cast("decimal(20,0)")
-
-
 def _loss():
     """LoanAmount * DefaultFlag as BIGINT (null when the flag is null)."""
     return col("LoanAmount").cast("bigint") * col("DefaultFlag")

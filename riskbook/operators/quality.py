@@ -70,10 +70,12 @@ def rule_counts(quarantine: DataFrame) -> DataFrame:
 
 
 def loan_extract_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine failing rows with their rules, write the passing rows, return the quarantine."""
+    """Quarantine failing rows with their rules, write the passing rows and the row count per rule,
+    return the quarantine."""
     loans = read_loans(spark, data_dir)
     quarantine = materialize(loan_extract_validation(loans), "loan_quarantine")
     materialize(passing_loans(loans), "loan_clean_rows")
+    materialize(rule_counts(quarantine), "loan_quarantine_rule_counts")
     return quarantine
 
 

@@ -100,7 +100,7 @@ def probability(model: SavedModel) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds(model)))
 
 
-# ---------------------------------------------------------------- reference SQL building blocks
+# ---------------------------------------------------------------- SQL definition building blocks
 def _sql_ident(name: str) -> str:
     return '"' + name + '"'
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running the reference SQL over the same parquet tables."""
+"""Compare a Spark result with DuckDB running a report's SQL definition over the same parquet tables."""
 
 from __future__ import annotations
 
