@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.schema import LOAN_COLUMNS
-from riskbook.session import materialize
-from riskbook.sources.tables import read_loans
+from riskbook.session import once_per_run
+from riskbook.sources.tables import read_loans, table_path
 
 def latest_loans(rows: DataFrame) -> DataFrame:
     """One row per LoanID: its row with the greatest ``as_of``.
@@ -37,8 +37,9 @@ def upsert_loans(book: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazily derived loan book of ``<data_dir>/loans.parquet`` (no validity filter)."""
-    return latest_loans(read_loans(spark, data_dir))
+    """The loan book of ``<data_dir>/loans.parquet`` (no validity filter), merged and written once per
+    run; every report of the run reads that table."""
+    return once_per_run(spark, "loan_book", [table_path(data_dir, "loans")], lambda: latest_loans(read_loans(spark, data_dir)))
 
 
 LOAN_BOOK_SQL = """
@@ -50,4 +51,4 @@ SELECT * EXCLUDE (_rn) FROM (
 
 def loan_book_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered extracts into the loan book and write it as a table."""
-    return materialize(loan_book(spark, data_dir), "loan_book")
+    return loan_book(spark, data_dir)

@@ -19,9 +19,9 @@ from riskbook.functions.numeric import half_even
 from riskbook.operators.features import FEATURE_DATA_CTE, clean_loans
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
 from riskbook.operators.profiling import complete_rows
-from riskbook.session import materialize, new_table_path
+from riskbook.session import new_table_path, once_per_run
 from riskbook.schema import APPLICATION_SCHEMA, DUMMY_FEATURES, ENCODED_FEATURES, LOAN_COLUMNS, NUMERIC_INPUTS
-from riskbook.sources.tables import read_applications, read_model_terms, read_uploads
+from riskbook.sources.tables import read_applications, read_model_terms, read_uploads, table_path
 
 col = F.col
 
@@ -473,20 +473,15 @@ def export_risk_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_risk_features(clean_loans(spark, data_dir)).select("LoanID", *EXPORT_FEATURE_COLUMNS)
 
 
-_EXPORTS: dict[tuple, DataFrame] = {}
-
-
 def scored_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored export with the unrounded probability ``p``, written once per run as a table.
 
-    Evaluation and dashboard reports of the same session and data folder all read this one snapshot
-    instead of re-scoring; reading it back also keeps the 24-term score expression out of their
-    plans."""
-    model = model_in_force(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, model)
-    if key not in _EXPORTS:
-        _EXPORTS[key] = materialize(scored_export_with_score(clean_loans(spark, data_dir), model), "scored_export_scores")
-    return _EXPORTS[key]
+    Evaluation and dashboard reports of the same run all read this one snapshot instead of
+    re-scoring; reading it back also keeps the 24-term score expression out of their plans."""
+    inputs = [table_path(data_dir, "loans"), table_path(data_dir, "model_terms")]
+    return once_per_run(
+        spark, "scored_export_scores", inputs, lambda: scored_export_with_score(clean_loans(spark, data_dir), model_in_force(spark, data_dir))
+    )
 
 
 def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

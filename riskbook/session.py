@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,24 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(bytes, files, modification time) of a file or folder on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(target)
+    return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(target).getModificationTime())
+
+
+_RUN_TABLES: dict[tuple, DataFrame] = {}
+
+
+def once_per_run(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise ``build()`` the first time a session asks for it and hand out the same table
+    afterwards, as long as the ``inputs`` are unchanged (a changed input is derived again)."""
+    key = (spark.sparkContext.applicationId, name, tuple((p, input_fingerprint(spark, p)) for p in inputs))
+    if key not in _RUN_TABLES:
+        _RUN_TABLES[key] = materialize(build(), name)
+    return _RUN_TABLES[key]
