@@ -325,6 +325,19 @@ def score_applications(apps: DataFrame, model: SavedModel) -> DataFrame:
     return out.withColumn("Prediction", F.when(col("Probability").isNotNull(), (col("Probability") > F.lit(0.5)).cast("int")))
 
 
+def decided_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct requests of ``<data_dir>/applications.parquet`` with probability, class, decision
+    and impact, scored with the model in force and written once per run; the batch, decision,
+    driver and upload reports of the run read this table."""
+    inputs = [table_path(data_dir, "applications"), table_path(data_dir, "model_terms")]
+    return once_per_run(
+        spark,
+        "decided_applications",
+        inputs,
+        lambda: decide_applications(score_applications(distinct_requests(read_applications(spark, data_dir)), model_in_force(spark, data_dir))),
+    )
+
+
 def batch_application_scoring(apps: DataFrame, model: SavedModel) -> DataFrame:
     return score_applications(distinct_requests(apps), model).select("request_id", "upload_id", "Prediction", "Probability")
 
@@ -376,13 +389,13 @@ APPLICATION_DECISIONS_SQL = f"""WITH {APPS_SCORED_CTE}
 SELECT request_id, LoanAmount, Probability AS probability, decision, impact_label, impact_amount FROM dec"""
 
 
-def application_top_drivers(apps: DataFrame, model: SavedModel, top: int = 5) -> DataFrame:
+def application_top_drivers(apps: DataFrame, model: SavedModel, top: int = 5, already_distinct: bool = False) -> DataFrame:
     """The ``top`` features with the largest |phi| per application (ties by feature position),
     with the direction each pushes the risk. Sorting happens inside each row's 24-element array."""
     complete = F.lit(True)
     for c in NUMERIC_INPUTS:
         complete = complete & col(c).isNotNull()
-    rows = distinct_requests(apps).where(complete)
+    rows = (apps if already_distinct else distinct_requests(apps)).where(complete)
     enc = rows.select("request_id", *[encoded_feature(f).alias(f) for f in ENCODED_FEATURES])
     cells = [
         F.struct((-F.abs(contribution(model, name))).alias("k"), F.lit(pos).alias("position"), F.lit(name).alias("term"), contribution(model, name).alias("phi"))
@@ -410,11 +423,16 @@ FROM r WHERE driver_rank <= 5"""
 
 
 def upload_scoring_summary(apps: DataFrame, uploads: DataFrame, model: SavedModel) -> DataFrame:
-    """Per bulk upload: requests, scored rows, decisions, mean probability and receive span.
+    """Per bulk upload: requests, scored rows, decisions, mean probability and receive span."""
+    return upload_summary(decide_applications(score_applications(distinct_requests(apps), model)), uploads)
+
+
+def upload_summary(decided: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per-upload summary of already decided distinct requests.
 
     Aggregating by upload_id uses partial (map-side) aggregation, so the bulk migration upload that
     carries a tenth of all requests is pre-summed in every map task instead of landing in one."""
-    decided = decide_applications(score_applications(distinct_requests(apps), model)).where(col("upload_id").isNotNull())
+    decided = decided.where(col("upload_id").isNotNull())
     per_upload = decided.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count("Probability").alias("scored"),
@@ -487,7 +505,7 @@ def scored_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct request once and write one result set per upload (single form
     submissions land in the null-upload partition)."""
-    scored = batch_application_scoring(read_applications(spark, data_dir), model_in_force(spark, data_dir))
+    scored = decided_applications(spark, data_dir).select("request_id", "upload_id", "Prediction", "Probability")
     path = new_table_path(spark, "application_scores")
     # rebalance by upload: few files per small upload, while AQE splits the bulk migration upload
     # (a tenth of all requests) over several tasks instead of one
@@ -497,12 +515,13 @@ def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def application_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return application_decisions(read_applications(spark, data_dir), model_in_force(spark, data_dir))
+    decided = decided_applications(spark, data_dir)
+    return decided.select("request_id", "LoanAmount", col("Probability").alias("probability"), "decision", "impact_label", "impact_amount")
 
 
 def application_top_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return application_top_drivers(read_applications(spark, data_dir), model_in_force(spark, data_dir))
+    return application_top_drivers(decided_applications(spark, data_dir), model_in_force(spark, data_dir), already_distinct=True)
 
 
 def upload_scoring_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upload_scoring_summary(read_applications(spark, data_dir), read_uploads(spark, data_dir), model_in_force(spark, data_dir))
+    return upload_summary(decided_applications(spark, data_dir), read_uploads(spark, data_dir))

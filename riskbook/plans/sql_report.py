@@ -1,7 +1,7 @@
 """The whole ten-section SQL risk report as one job.
 
-The clean feature view is derived once and written as a table; every section's report and the
-decision table then read that table instead of re-merging the extracts. Each report is written
+The clean feature view is derived once per run and written as a table (``clean_loans``); every
+section's report and the decision table then read that table instead of re-merging the extracts. Each report is written
 under the run's report folder and the job returns an index of what was produced.
 """
 
@@ -56,7 +56,8 @@ def _write(df: DataFrame, name: str) -> tuple[str, DataFrame]:
 
 def run_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature view once, write every section's report, return (section, report, rows, path)."""
-    fd_path, fd = _write(features.clean_loans(spark, data_dir), "feature_data")
+    fd = features.clean_loans(spark, data_dir)
+    fd_path = fd.inputFiles()[0].rsplit("/", 1)[0] if fd.inputFiles() else None
     scored_path, scored = _write(features.scored_decisions(fd), "scored_decision_table")
     index = [("0 setup", "feature_data", fd.count(), fd_path), ("10 decisions", "scored_decision_table", scored.count(), scored_path)]
     for section, name, build in SECTIONS:

@@ -18,7 +18,7 @@ def skewed(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(3000):
-        # a third of the rows share one hot value; the rest spread out, with ties and null measures
+        # made-up rows for the test: a third share one hot value, the rest spread out, with ties and nulls
         value = 42 if i % 3 == 0 else rnd.randint(0, 400)
         group = "hot" if i % 2 == 0 else rnd.choice(["a", "b"])
         flag = None if i % 17 == 0 else rnd.randint(0, 1)

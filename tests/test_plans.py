@@ -21,6 +21,7 @@ def test_validity_filter_judges_the_newest_row(spark):
     def row(loan, income, when):
         return (loan, 30, income, 1000, 700, 40, 2, None, 36, 0.3, "PhD", "Full-time", "Single", "No", "No", "Home", "No", 0, when)
 
+    # made-up loans for the test: A's newest row is invalid, B's newest row is valid
     rows = [row("A", 50000, datetime(2025, 1, 31)), row("A", 0, datetime(2025, 2, 28)), row("B", 0, datetime(2025, 1, 31)), row("B", 40000, datetime(2025, 2, 28))]
     book = loan_book_of(spark.createDataFrame(rows, LOAN_SCHEMA))
     assert [r["LoanID"] for r in feature_data(book).collect()] == ["B"]
