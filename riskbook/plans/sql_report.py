@@ -8,6 +8,7 @@ under the run's report folder and the job returns an index of what was produced.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,18 +55,23 @@ def _write(df: DataFrame, name: str) -> tuple[str, DataFrame]:
     return path, df.sparkSession.read.parquet(path)
 
 
-def run_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature view once, write every section's report, return (section, report, rows, path)."""
+def run_sql_report(spark: SparkSession, data_dir: str, concurrency: int = 4) -> DataFrame:
+    """Build the feature view once, write every section's report, return (section, report, rows, path).
+
+    The sections are independent, so up to ``concurrency`` of them run as concurrent Spark jobs."""
     fd = features.clean_loans(spark, data_dir)
     fd_path = fd.inputFiles()[0].rsplit("/", 1)[0] if fd.inputFiles() else None
     scored_path, scored = _write(features.scored_decisions(fd), "scored_decision_table")
     index = [("0 setup", "feature_data", fd.count(), fd_path), ("10 decisions", "scored_decision_table", scored.count(), scored_path)]
-    for section, name, build in SECTIONS:
-        path, out = _write(build(fd), name)
-        index.append((section, name, out.count(), path))
-    for section, name, build in SCORED_SECTIONS:
-        path, out = _write(build(scored), name)
-        index.append((section, name, out.count(), path))
+    work = [(section, name, build, fd) for section, name, build in SECTIONS] + [(section, name, build, scored) for section, name, build in SCORED_SECTIONS]
+
+    def run(item):
+        section, name, build, source = item
+        path, out = _write(build(source), name)
+        return section, name, out.count(), path
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        index += list(pool.map(run, work))
     # the index has one row per report (a fixed, small list)
     return materialize(spark.createDataFrame(index, "section string, report string, rows bigint, path string"), "report_index")
 
