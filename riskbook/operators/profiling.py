@@ -170,22 +170,33 @@ GROUP BY 1 ORDER BY 2, 1 LIMIT 1"""
 # ---------------------------------------------------------------- correlation, histograms, box plots
 def numeric_correlation_matrix(book: DataFrame) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns (complete rows); null when a
-    column is constant. All pairs come from one aggregation pass."""
+    column is constant.
+
+    Two passes: the column means (ten numbers), then all 55 centred cross-product sums in one
+    aggregation of plain sums, which stays in generated code (45 separate correlation aggregates do
+    not) and is numerically stable; r = Sxy / sqrt(Sxx * Syy)."""
     rows = complete_rows(book).select(*[col(c).cast("double").alias(c) for c in PROFILED_NUMERIC])
-    aggs = [F.stddev_pop(c).alias(f"s__{c}") for c in PROFILED_NUMERIC]
-    pairs = [(a, b) for i, a in enumerate(PROFILED_NUMERIC) for b in PROFILED_NUMERIC[i + 1 :]]
-    aggs += [F.corr(a, b).alias(f"r__{a}__{b}") for a, b in pairs]
-    wide = rows.agg(*aggs)
+    means = rows.agg(*[F.avg(c).alias(c) for c in PROFILED_NUMERIC]).first()
+    if means[PROFILED_NUMERIC[0]] is None:
+        centred = {c: col(c) for c in PROFILED_NUMERIC}
+    else:
+        centred = {c: col(c) - F.lit(float(means[c])) for c in PROFILED_NUMERIC}
+    pairs = [(a, b) for i, a in enumerate(PROFILED_NUMERIC) for b in PROFILED_NUMERIC[i:]]
+    sums = rows.agg(*[F.sum(centred[a] * centred[b]).alias(f"s__{a}__{b}") for a, b in pairs])
+
+    def s_(a, b):
+        x, y = (a, b) if PROFILED_NUMERIC.index(a) <= PROFILED_NUMERIC.index(b) else (b, a)
+        return col(f"s__{x}__{y}")
+
     cells = []
     for a in PROFILED_NUMERIC:
         for b in PROFILED_NUMERIC:
             if a == b:
-                value = F.when(col(f"s__{a}") > 0, F.lit(1.0))
+                value = F.when(s_(a, a) > 0, F.lit(1.0))
             else:
-                x, y = (a, b) if PROFILED_NUMERIC.index(a) < PROFILED_NUMERIC.index(b) else (b, a)
-                value = F.when((col(f"s__{a}") > 0) & (col(f"s__{b}") > 0), col(f"r__{x}__{y}"))
+                value = F.when((s_(a, a) > 0) & (s_(b, b) > 0), s_(a, b) / F.sqrt(s_(a, a) * s_(b, b)))
             cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), value.cast("double").alias("correlation")))
-    return wide.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 NUMERIC_CORRELATION_MATRIX_SQL = (
