@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskbook.operators.scoring import decided_applications
 from riskbook.schema import CANONICAL_LABELS, FORM_RANGES, LOAN_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS
 from riskbook.session import materialize
 from riskbook.sources.tables import read_applications, read_loans
@@ -129,10 +130,13 @@ def valid_applications(apps: DataFrame) -> DataFrame:
 
 
 def application_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine failing requests with their rules; keep the valid ones as a table for scoring."""
-    apps = read_applications(spark, data_dir)
-    quarantine = materialize(application_validation(apps), "application_quarantine")
-    materialize(valid_applications(apps).dropDuplicates(["request_id"]), "application_valid")
+    """Quarantine failing requests with their rules; keep the valid ones as a table for scoring.
+
+    Works on the run's table of distinct requests (re-sent copies are identical rows, so each
+    request's rules are those of any of its copies)."""
+    requests = decided_applications(spark, data_dir).select(*read_applications(spark, data_dir).columns)
+    quarantine = materialize(application_validation(requests), "application_quarantine")
+    materialize(valid_applications(requests), "application_valid")
     return quarantine
 
 
