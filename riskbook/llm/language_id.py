@@ -106,7 +106,7 @@ def train(texts: list[bytes], languages: list[str], dims: int, epochs: int, rate
 
 
 def fit_language_model(
-    labelled: DataFrame, rows: int = 3000, dims: int = 16, epochs: int = 6, rate: float = 0.5, keep: float = 0.999, seed: int = 7
+    labelled: DataFrame, rows: int = 3000, dims: int = 16, epochs: int = 6, rate: float = 0.5, keep: float = 0.9999, seed: int = 7
 ) -> LanguageModel:
     """Learn from the texts and languages of at most ``rows`` documents (a sample spread over the
     table; columns ``doc_id``, ``text``, ``lang``). One task trains on the sample and returns the table
