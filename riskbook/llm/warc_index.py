@@ -129,7 +129,9 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         yield pa.RecordBatch.from_pylist(directory, schema=pa.schema([("first_key", pa.string()), ("last_key", pa.string()), ("archive", pa.string()), ("captures", pa.string()), ("at", pa.int64()), ("size", pa.int32())]))
 
     known = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), url_key(F.col("url")).alias("key"))
-    planned = known.join(repeated_payloads(known, min_bytes), "page_id", "left").select("page_id", "url", "html", "key", "refers_to")
+    # Written first: Spark then knows its size, and needn't move the pages for the join while it is small.
+    repeats = materialize(repeated_payloads(known, min_bytes), "repeated-payloads")
+    planned = known.join(repeats, "page_id", "left").select("page_id", "url", "html", "key", "refers_to")
     ordered = planned.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     return materialize(ordered.mapInArrow(write, DIRECTORY), "capture-directory")
 
