@@ -70,15 +70,6 @@ def sql_ratio_half_up(num: str, den: str, digits: int, times: int = 1) -> str:
     )
 
 
-def sql_ratio_half_up_units(num: str, den: str, digits: int, times: int = 1) -> str:
-    k = 2 * times * 10**digits
-    return (
-        f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL OR ({num}) IS NULL THEN NULL ELSE "
-        f"sign(CAST({num} AS HUGEINT)) * sign(CAST({den} AS HUGEINT)) * "
-        f"((abs(CAST({num} AS HUGEINT)) * {k} + abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) END)"
-    )
-
-
 def sql_half_up(expr: str, digits: int) -> str:
     k = float(10**digits)
     return f"(sign({expr}) * floor(abs({expr}) * {k} + 0.5) / {k})::DOUBLE"

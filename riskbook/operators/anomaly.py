@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.functions.numeric import half_up, sql_half_up
-from riskbook.operators.features import FEATURE_DATA_CTE, clean_loans
+from riskbook.operators.features import clean_loans
 from riskbook.operators.quantiles import exact_quantiles, long_values
 
 col = F.col
@@ -40,22 +40,11 @@ def zscore_anomalies(fd: DataFrame, threshold: float = 1.5, extreme: float = 2.0
         .otherwise("DTI Anomaly")
     )
     kept = scored.where((al > threshold) | (ad > threshold)).withColumn("anomaly_flag", flag)
-    magnitude = F.coalesce(al, F.lit(0.0)) + F.coalesce(ad, F.lit(0.0))
+    hundredths = lambda z: F.coalesce(F.round(z * 100).cast("long"), F.lit(0))  # equal sums stay equal
+    magnitude = hundredths(al) + hundredths(ad)
     return kept.orderBy(magnitude.desc(), col("LoanID").asc()).limit(top)
 
 
-ZSCORE_ANOMALIES_SQL = f"""WITH {FEATURE_DATA_CTE},
-s AS (SELECT income_band, avg(LoanAmount) AS ma, stddev_samp(LoanAmount) AS sa, avg(DTIRatio) AS md, stddev_samp(DTIRatio) AS sd FROM fd GROUP BY 1),
-z AS (SELECT LoanID, fd.income_band, LoanAmount, DTIRatio, CreditScore, DefaultFlag,
-  {sql_half_up("(LoanAmount - ma) / nullif(sa, 0)", 2)} AS loan_zscore, {sql_half_up("(DTIRatio - md) / nullif(sd, 0)", 2)} AS dti_zscore
-  FROM fd JOIN s ON fd.income_band = s.income_band)
-SELECT *, CASE WHEN abs(loan_zscore) > 2 AND abs(dti_zscore) > 2 THEN 'Extreme Anomaly'
-  WHEN abs(loan_zscore) > 1.5 AND abs(dti_zscore) > 1.5 THEN 'High Anomaly' WHEN abs(loan_zscore) > 1.5 THEN 'Loan Anomaly'
-  ELSE 'DTI Anomaly' END AS anomaly_flag
-FROM z WHERE abs(loan_zscore) > 1.5 OR abs(dti_zscore) > 1.5
-ORDER BY coalesce(abs(loan_zscore), 0) + coalesce(abs(dti_zscore), 0) DESC, LoanID LIMIT 100"""
-
-
 def extreme_risk_profiles(fd: DataFrame, low_credit_q: float = 0.10, high_dti_q: float = 0.90) -> DataFrame:
     """Loans at or below the 10th credit-score percentile and at or above the 90th DTI percentile."""
     q = exact_quantiles(long_values(fd, ["CreditScore", "DTIRatio"]), [low_credit_q, high_dti_q])
@@ -70,11 +59,6 @@ def extreme_risk_profiles(fd: DataFrame, low_credit_q: float = 0.10, high_dti_q:
     )
 
 
-EXTREME_RISK_PROFILES_SQL = f"""WITH {FEATURE_DATA_CTE},
-t AS (SELECT quantile_cont(CreditScore, 0.10) AS lc, quantile_cont(DTIRatio, 0.90) AS hd FROM fd)
-SELECT LoanID, CreditScore, DTIRatio, Income, LoanAmount, EmploymentType, LoanPurpose, DefaultFlag, 'Extreme Risk Profile' AS anomaly_type
-FROM fd, t WHERE CreditScore <= t.lc AND DTIRatio >= t.hd"""
-
 # Business-rule contradictions, checked in this order; the first that holds is reported.
 ANOMALY_REASONS = [
     "Unemployed but Very High Income — verify source",
@@ -100,15 +84,6 @@ def business_rule_anomalies(fd: DataFrame) -> DataFrame:
     ).where(col("anomaly_reason").isNotNull())
 
 
-BUSINESS_RULE_ANOMALIES_SQL = f"""WITH {FEATURE_DATA_CTE},
-r AS (SELECT LoanID, Income, LoanAmount, DTIRatio, MonthsEmployed, EmploymentType, DefaultFlag,
-  CASE WHEN EmploymentType = 'Unemployed' AND Income > 100000 THEN '{ANOMALY_REASONS[0]}'
-       WHEN DTIRatio > 0.8 THEN '{ANOMALY_REASONS[1]}'
-       WHEN CAST(LoanAmount AS BIGINT) > CAST(Income AS BIGINT) * 10 THEN '{ANOMALY_REASONS[2]}'
-       WHEN CreditScore > 800 AND DefaultFlag = 1 THEN '{ANOMALY_REASONS[3]}' END AS anomaly_reason FROM fd)
-SELECT * FROM r WHERE anomaly_reason IS NOT NULL"""
-
-
 def zscore_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zscore_anomalies(clean_loans(spark, data_dir))
 

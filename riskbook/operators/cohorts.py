@@ -13,16 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions import bands as B
-from riskbook.functions.numeric import (
-    cents,
-    half_up,
-    ratio_half_up,
-    ratio_half_up_units,
-    sql_half_up,
-    sql_ratio_half_up,
-    sql_ratio_half_up_units,
-)
-from riskbook.operators.features import FEATURE_DATA_CTE, clean_loans
+from riskbook.functions.numeric import cents, half_up, ratio_half_up, ratio_half_up_units
+from riskbook.operators.features import clean_loans
 from riskbook.operators.prefix import running_totals
 
 col = F.col
@@ -76,20 +68,6 @@ def term_default_trend(fd: DataFrame) -> DataFrame:
     )
 
 
-TERM_DEFAULT_TREND_SQL = f"""WITH {FEATURE_DATA_CTE},
-g AS (SELECT LoanTerm, count(*) AS total_loans, CAST(sum(DefaultFlag) AS BIGINT) AS total_defaults,
-  {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS default_rate_pct,
-  {sql_ratio_half_up("sum(CAST(InterestRate * 100 AS BIGINT))", "count(InterestRate) * 100", 2)} AS avg_interest_rate,
-  CAST(sum(LoanAmount) AS BIGINT) AS total_exposure FROM fd GROUP BY 1),
-w AS (SELECT *, lag(default_rate_pct) OVER (ORDER BY LoanTerm NULLS LAST) AS prev_term_default_rate,
-  lead(default_rate_pct) OVER (ORDER BY LoanTerm NULLS LAST) AS next_term_default_rate FROM g)
-SELECT LoanTerm, total_loans, total_defaults, default_rate_pct, avg_interest_rate, total_exposure, prev_term_default_rate,
-  {sql_half_up("default_rate_pct - prev_term_default_rate", 2)} AS default_rate_change, next_term_default_rate,
-  CASE WHEN next_term_default_rate > default_rate_pct THEN 'Risk Increasing'
-       WHEN next_term_default_rate < default_rate_pct THEN 'Risk Decreasing' ELSE 'Stable' END AS risk_trend_flag
-FROM w"""
-
-
 def credit_band_progression(fd: DataFrame) -> DataFrame:
     """Default rate per credit band and its improvement from the previous band (Poor ... Excellent)."""
     g = fd.groupBy("credit_score_band").agg(
@@ -115,17 +93,6 @@ def credit_band_progression(fd: DataFrame) -> DataFrame:
     )
 
 
-CREDIT_BAND_PROGRESSION_SQL = f"""WITH {FEATURE_DATA_CTE},
-g AS (SELECT credit_score_band, count(*) AS total_loans,
-  {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS default_rate_pct,
-  {sql_ratio_half_up("sum(LoanAmount)", "count(LoanAmount)", 0)} AS avg_loan_amount,
-  CASE credit_score_band WHEN 'Poor' THEN 1 WHEN 'Fair' THEN 2 WHEN 'Good' THEN 3 WHEN 'Very Good' THEN 4 WHEN 'Excellent' THEN 5 END AS o
-  FROM fd GROUP BY 1),
-w AS (SELECT *, lag(default_rate_pct) OVER (ORDER BY o) AS prev_band_default_rate, lead(default_rate_pct) OVER (ORDER BY o) AS next_band_default_rate FROM g)
-SELECT credit_score_band, total_loans, default_rate_pct, avg_loan_amount, prev_band_default_rate,
-  {sql_half_up("default_rate_pct - prev_band_default_rate", 2)} AS improvement_vs_prev_band, next_band_default_rate FROM w"""
-
-
 def _cohort_groups(fd: DataFrame, keys: list[str], extra: list) -> DataFrame:
     return fd.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_loans"),
@@ -154,15 +121,6 @@ def employment_purpose_cohort(fd: DataFrame) -> DataFrame:
     )
 
 
-EMPLOYMENT_PURPOSE_COHORT_SQL = f"""WITH {FEATURE_DATA_CTE},
-g AS (SELECT EmploymentType, LoanPurpose, count(*) AS total_loans, CAST(sum(DefaultFlag) AS BIGINT) AS total_defaults,
-  avg(DefaultFlag) AS rate, {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS default_rate_pct FROM fd GROUP BY 1, 2),
-w AS (SELECT *, avg(rate) OVER (PARTITION BY EmploymentType) AS m,
-  rank() OVER (PARTITION BY EmploymentType ORDER BY rate DESC NULLS FIRST) AS r FROM g)
-SELECT EmploymentType, LoanPurpose, total_loans, total_defaults, default_rate_pct, CAST(r AS INTEGER) AS purpose_risk_rank_in_employment,
-  {sql_half_up("m * 100", 2)} AS employment_avg_default_rate, {sql_half_up("(rate - m) * 100", 2)} AS deviation_from_employment_avg FROM w"""
-
-
 def education_marital_cohort(fd: DataFrame) -> DataFrame:
     """Marital cohorts ranked by default rate within each education level, with income, loan size
     and the portfolio's unweighted mean cohort rate."""
@@ -187,16 +145,6 @@ def education_marital_cohort(fd: DataFrame) -> DataFrame:
     )
 
 
-EDUCATION_MARITAL_COHORT_SQL = f"""WITH {FEATURE_DATA_CTE},
-g AS (SELECT Education, MaritalStatus, count(*) AS total_loans, avg(DefaultFlag) AS rate,
-  {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS default_rate_pct,
-  {sql_ratio_half_up("sum(Income)", "count(Income)", 0)} AS avg_income,
-  {sql_ratio_half_up("sum(LoanAmount)", "count(LoanAmount)", 0)} AS avg_loan_amount FROM fd GROUP BY 1, 2)
-SELECT Education, MaritalStatus, total_loans, default_rate_pct, avg_income, avg_loan_amount,
-  CAST(rank() OVER (PARTITION BY Education ORDER BY rate DESC NULLS FIRST) AS INTEGER) AS marital_risk_rank_in_education,
-  {sql_half_up("avg(rate) OVER () * 100", 2)} AS portfolio_avg_default_rate FROM g"""
-
-
 def rolling_default_rate_by_income(fd: DataFrame, window_rows: int = 500) -> DataFrame:
     """Per income band: overall default rate versus the mean of the ``window_rows``-loan rolling
     default rate along (CreditScore, LoanID).
@@ -227,14 +175,6 @@ def rolling_default_rate_by_income(fd: DataFrame, window_rows: int = 500) -> Dat
     )
 
 
-ROLLING_DEFAULT_RATE_BY_INCOME_SQL = f"""WITH {FEATURE_DATA_CTE},
-w AS (SELECT income_band, DefaultFlag, sum(DefaultFlag) OVER win AS s, count(DefaultFlag) OVER win AS k FROM fd
-  WINDOW win AS (PARTITION BY income_band ORDER BY CreditScore, LoanID ROWS BETWEEN 499 PRECEDING AND CURRENT ROW)),
-r AS (SELECT income_band, DefaultFlag, {sql_ratio_half_up_units("s", "k", 2, 100)} AS m FROM w)
-SELECT income_band, count(*) AS total_customers, {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS overall_default_rate,
-  {sql_ratio_half_up("sum(m)", "count(m) * 100", 2)} AS avg_rolling_default_rate FROM r GROUP BY 1"""
-
-
 # ---------------------------------------------------------------- jobs (spark, data_dir)
 def term_default_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_default_trend(clean_loans(spark, data_dir))

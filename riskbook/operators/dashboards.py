@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions.numeric import ratio_half_up, sql_ratio_half_up
-from riskbook.operators.scoring import EXPORT_COLUMNS, SCORED_EXPORT_CTE, scored_export_frame
+from riskbook.operators.scoring import EXPORT_COLUMNS, scored_export_frame
 from riskbook.session import materialize, new_table_path
 from riskbook.sources.tables import write_csv
 
@@ -32,13 +32,6 @@ def export_summary(export: DataFrame) -> DataFrame:
     return rows.unionByName(cols).unionByName(dist)
 
 
-EXPORT_SUMMARY_SQL = f"""WITH {SCORED_EXPORT_CTE}
-SELECT 'rows' AS metric, NULL::VARCHAR AS category, count(*) AS n FROM export
-UNION ALL SELECT 'columns', NULL, 30
-UNION ALL SELECT 'model_decision', model_decision, count(*) FROM export WHERE model_decision IS NOT NULL GROUP BY 2
-UNION ALL SELECT 'risk_tier', risk_tier, count(*) FROM export WHERE risk_tier IS NOT NULL GROUP BY 2"""
-
-
 def expected_loss_breakdown(export: DataFrame) -> DataFrame:
     """Loans, expected loss, actual loss and exposure per (loan purpose, risk tier)."""
     return export.groupBy("LoanPurpose", "risk_tier").agg(
@@ -49,11 +42,6 @@ def expected_loss_breakdown(export: DataFrame) -> DataFrame:
     )
 
 
-EXPECTED_LOSS_BREAKDOWN_SQL = f"""WITH {SCORED_EXPORT_CTE}
-SELECT LoanPurpose, risk_tier, count(*) AS loans, CAST(sum(expected_loss) AS BIGINT) AS expected_loss,
-  CAST(sum(CAST(LoanAmount AS BIGINT) * DefaultFlag) AS BIGINT) AS actual_loss, CAST(sum(LoanAmount) AS BIGINT) AS exposure FROM export GROUP BY 1, 2"""
-
-
 def risk_tier_outcomes(export: DataFrame) -> DataFrame:
     """Default rate and share of borrowers per composite risk tier."""
     g = export.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("borrowers"), F.count(F.when(col("DefaultFlag") == 1, 1)).alias("defaults"))
@@ -66,12 +54,6 @@ def risk_tier_outcomes(export: DataFrame) -> DataFrame:
     )
 
 
-RISK_TIER_OUTCOMES_SQL = f"""WITH {SCORED_EXPORT_CTE},
-g AS (SELECT risk_tier, count(*) AS borrowers, count(*) FILTER (WHERE DefaultFlag = 1) AS defaults FROM export GROUP BY 1)
-SELECT risk_tier, borrowers, defaults, {sql_ratio_half_up("defaults", "borrowers", 2, 100)} AS default_rate_pct,
-  {sql_ratio_half_up("borrowers", "sum(borrowers) OVER ()", 2, 100)} AS share_of_borrowers_pct FROM g"""
-
-
 def model_decision_distribution(export: DataFrame) -> DataFrame:
     """Loans, share, defaults and expected loss per model decision."""
     g = export.groupBy("model_decision").agg(
@@ -84,12 +66,6 @@ def model_decision_distribution(export: DataFrame) -> DataFrame:
     )
 
 
-MODEL_DECISION_DISTRIBUTION_SQL = f"""WITH {SCORED_EXPORT_CTE},
-g AS (SELECT model_decision, count(*) AS loans, count(*) FILTER (WHERE DefaultFlag = 1) AS defaults, CAST(sum(expected_loss) AS BIGINT) AS expected_loss
-  FROM export GROUP BY 1)
-SELECT model_decision, loans, {sql_ratio_half_up("loans", "sum(loans) OVER ()", 2, 100)} AS share_pct, defaults, expected_loss FROM g"""
-
-
 def probability_band_outcomes(export: DataFrame) -> DataFrame:
     """Defaulters and non-defaulters per tenth of the 4-decimal predicted probability."""
     tenth = F.least(F.floor(col("predicted_default_probability") * 10), F.lit(9))
@@ -99,11 +75,6 @@ def probability_band_outcomes(export: DataFrame) -> DataFrame:
     )
 
 
-PROBABILITY_BAND_OUTCOMES_SQL = f"""WITH {SCORED_EXPORT_CTE}
-SELECT least(floor(predicted_default_probability * 10), 9) / 10.0 AS band, count(*) FILTER (WHERE DefaultFlag = 1) AS defaulters,
-  count(*) FILTER (WHERE DefaultFlag = 0) AS non_defaulters FROM export GROUP BY 1"""
-
-
 def burden_income_default_rates(export: DataFrame) -> DataFrame:
     """Default rate per loan-burden band and per income band of the export (one scan)."""
     long = export.selectExpr("stack(2, 'loan_burden', loan_burden, 'income_band', income_band) AS (dimension, band)", "DefaultFlag")
@@ -111,12 +82,6 @@ def burden_income_default_rates(export: DataFrame) -> DataFrame:
     return g.withColumn("default_rate_pct", ratio_half_up(col("defaults"), col("loans"), 2, 100))
 
 
-BURDEN_INCOME_DEFAULT_RATES_SQL = f"""WITH {SCORED_EXPORT_CTE},
-l AS (SELECT 'loan_burden' AS dimension, loan_burden AS band, DefaultFlag FROM export UNION ALL SELECT 'income_band', income_band, DefaultFlag FROM export),
-g AS (SELECT dimension, band, count(*) AS loans, count(*) FILTER (WHERE DefaultFlag = 1) AS defaults FROM l GROUP BY 1, 2)
-SELECT *, {sql_ratio_half_up("defaults", "loans", 2, 100)} AS default_rate_pct FROM g"""
-
-
 # ---------------------------------------------------------------- jobs (spark, data_dir)
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_export_frame(spark, data_dir).drop("p")
@@ -131,9 +96,6 @@ def scored_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export
 
 
-SCORED_EXPORT_SQL = f"WITH {SCORED_EXPORT_CTE} SELECT * EXCLUDE (p) FROM export"
-
-
 def export_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_summary(_export(spark, data_dir))
 

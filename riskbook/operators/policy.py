@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbook.functions.numeric import half_up, ratio_half_up, sql_half_up, sql_ratio_half_up
-from riskbook.operators.features import FEATURE_DATA_CTE, SCORED_CTE, clean_loans, scored_decisions
+from riskbook.functions.numeric import half_up, ratio_half_up, ratio_half_up_units, sql_ratio_half_up
+from riskbook.operators.features import clean_loans, scored_decisions
 from riskbook.operators.portfolio import _loss, _realized_units
 
 col = F.col
@@ -44,31 +44,13 @@ def lending_strategy_simulation(fd: DataFrame) -> DataFrame:
         "total_defaults",
         ratio_half_up(col("total_defaults"), col("k"), 2, 100).alias("default_rate_pct"),
         col("total_loss").cast("bigint").alias("total_loss"),
-        ratio_half_up(col("real"), F.lit(10000), 0).cast("decimal(38,0)").alias("total_interest_earned"),
+        ratio_half_up_units(col("real"), F.lit(10000), 0).alias("total_interest_earned"),
     )
 
 
 _REAL = "CAST(LoanAmount AS HUGEINT) * CAST(InterestRate * 100 AS BIGINT) * (1 - DefaultFlag)"
 
 
-def _strategy_sql(name: str, approved: str, known: str) -> str:
-    return f"""SELECT '{name}' AS strategy, (SELECT count(*) FROM fd) AS total_loans,
-  CAST(sum(DefaultFlag) FILTER (WHERE {approved}) AS BIGINT) AS total_defaults,
-  {sql_ratio_half_up(f"sum(DefaultFlag) FILTER (WHERE {approved})", known, 2, 100)} AS default_rate_pct,
-  CAST(sum(CAST(LoanAmount AS BIGINT) * DefaultFlag) FILTER (WHERE {approved}) AS BIGINT) AS total_loss,
-  CAST({sql_ratio_half_up(f"sum({_REAL}) FILTER (WHERE {approved})", "10000", 0)} AS DECIMAL(38,0)) AS total_interest_earned FROM fd"""
-
-
-LENDING_STRATEGY_SIMULATION_SQL = (
-    f"WITH {FEATURE_DATA_CTE} "
-    + _strategy_sql(STRATEGIES[0][0], "true", "count(DefaultFlag)")
-    + " UNION ALL "
-    + _strategy_sql(STRATEGIES[1][0], "risk_score < 6", "count(*) FILTER (WHERE risk_score < 6)")
-    + " UNION ALL "
-    + _strategy_sql(STRATEGIES[2][0], "risk_score < 7", "count(*) FILTER (WHERE risk_score < 7)")
-)
-
-
 def rejected_profile(fd: DataFrame, cutoff: int = 6) -> DataFrame:
     """Approved versus rejected customers under the score cut-off, with the interest given up."""
     decision = F.when(col("risk_score") >= cutoff, "Rejected").otherwise("Approved")
@@ -79,21 +61,10 @@ def rejected_profile(fd: DataFrame, cutoff: int = 6) -> DataFrame:
         ratio_half_up(F.sum(col("CreditScore").cast("bigint")), F.count("CreditScore"), 0).alias("avg_credit_score"),
         half_up(F.avg("DTIRatio"), 3).alias("avg_dti"),
         ratio_half_up(F.sum("DefaultFlag"), F.count("DefaultFlag"), 2, 100).alias("actual_default_rate_pct"),
-        ratio_half_up(F.sum(_realized_units()), F.lit(10000), 0).cast("decimal(38,0)").alias("foregone_interest"),
+        ratio_half_up_units(F.sum(_realized_units()), F.lit(10000), 0).alias("foregone_interest"),
     )
 
 
-REJECTED_PROFILE_SQL = f"""WITH {FEATURE_DATA_CTE}
-SELECT CASE WHEN risk_score >= 6 THEN 'Rejected' ELSE 'Approved' END AS decision, count(*) AS total_customers,
-  {sql_ratio_half_up("sum(Income)", "count(Income)", 0)} AS avg_income,
-  {sql_ratio_half_up("sum(LoanAmount)", "count(LoanAmount)", 0)} AS avg_loan_amount,
-  {sql_ratio_half_up("sum(CreditScore)", "count(CreditScore)", 0)} AS avg_credit_score,
-  {sql_half_up("avg(DTIRatio)", 3)} AS avg_dti,
-  {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS actual_default_rate_pct,
-  CAST({sql_ratio_half_up(f"sum({_REAL})", "10000", 0)} AS DECIMAL(38,0)) AS foregone_interest
-FROM fd GROUP BY 1"""
-
-
 def decision_tier_validation(scored: DataFrame) -> DataFrame:
     """Decision tiers against actual outcomes: size, default rate, profile and share of loss."""
     g = scored.groupBy("lending_decision").agg(
@@ -120,18 +91,6 @@ def decision_tier_validation(scored: DataFrame) -> DataFrame:
     )
 
 
-DECISION_TIER_VALIDATION_SQL = f"""WITH {SCORED_CTE},
-g AS (SELECT lending_decision, count(*) AS total_customers, CAST(sum(DefaultFlag) AS BIGINT) AS actual_defaults,
-  {sql_ratio_half_up("sum(DefaultFlag)", "count(DefaultFlag)", 2, 100)} AS actual_default_rate_pct,
-  {sql_ratio_half_up("sum(CreditScore)", "count(CreditScore)", 0)} AS avg_credit_score,
-  {sql_ratio_half_up("sum(Income)", "count(Income)", 0)} AS avg_income,
-  {sql_half_up("avg(DTIRatio)", 3)} AS avg_dti,
-  CAST(sum(CAST(LoanAmount AS BIGINT) * DefaultFlag) AS BIGINT) AS loss_in_segment FROM scored GROUP BY 1)
-SELECT lending_decision, total_customers, {sql_ratio_half_up("total_customers", "sum(total_customers) OVER ()", 1, 100)} AS pct_of_portfolio,
-  actual_defaults, actual_default_rate_pct, avg_credit_score, avg_income, avg_dti, loss_in_segment,
-  {sql_ratio_half_up("loss_in_segment", "sum(loss_in_segment) OVER ()", 1, 100)} AS pct_of_total_loss FROM g"""
-
-
 def decision_reason_breakdown(scored: DataFrame) -> DataFrame:
     """Count and share of each decision reason within its decision tier."""
     g = scored.groupBy("lending_decision", "decision_reason").agg(F.count(F.lit(1)).alias("customer_count"))
@@ -139,11 +98,6 @@ def decision_reason_breakdown(scored: DataFrame) -> DataFrame:
     return g.withColumn("pct_within_decision", ratio_half_up(col("customer_count"), tier, 1, 100))
 
 
-DECISION_REASON_BREAKDOWN_SQL = f"""WITH {SCORED_CTE},
-g AS (SELECT lending_decision, decision_reason, count(*) AS customer_count FROM scored GROUP BY 1, 2)
-SELECT *, {sql_ratio_half_up("customer_count", "sum(customer_count) OVER (PARTITION BY lending_decision)", 1, 100)} AS pct_within_decision FROM g"""
-
-
 def policy_rule_flags(fd: DataFrame) -> DataFrame:
     """Per loan: low credit (< 580), high DTI (> 0.4), high loan-to-income (> 4) and how many hold."""
     low = col("CreditScore") < 580
@@ -153,11 +107,6 @@ def policy_rule_flags(fd: DataFrame) -> DataFrame:
     return fd.select("LoanID", low.alias("low_credit"), high_dti.alias("high_dti"), high_lti.alias("high_lti"), met.cast("int").alias("rules_met"))
 
 
-POLICY_RULE_FLAGS_SQL = f"""WITH {FEATURE_DATA_CTE}
-SELECT LoanID, CreditScore < 580 AS low_credit, DTIRatio > 0.4 AS high_dti, CAST(LoanAmount AS BIGINT) > 4 * CAST(Income AS BIGINT) AS high_lti,
-  CAST((CreditScore < 580)::INT + (DTIRatio > 0.4)::INT + (CAST(LoanAmount AS BIGINT) > 4 * CAST(Income AS BIGINT))::INT AS INTEGER) AS rules_met FROM fd"""
-
-
 def escalation_flags(fd: DataFrame) -> DataFrame:
     """Loans the recommended actions escalate: DTI above 0.6, or Business / Auto loans scoring 5+."""
     dti = col("DTIRatio") > F.lit(0.6)
@@ -167,12 +116,6 @@ def escalation_flags(fd: DataFrame) -> DataFrame:
     )
 
 
-ESCALATION_FLAGS_SQL = f"""WITH {FEATURE_DATA_CTE},
-f AS (SELECT LoanID, LoanPurpose, risk_score, DTIRatio, DTIRatio > 0.6 AS escalate_dti,
-  coalesce(LoanPurpose IN ('Business', 'Auto'), false) AND risk_score >= 5 AS restrict_purpose FROM fd)
-SELECT * FROM f WHERE escalate_dti OR restrict_purpose"""
-
-
 def lending_strategy_simulation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending_strategy_simulation(clean_loans(spark, data_dir))
 

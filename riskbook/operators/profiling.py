@@ -176,7 +176,8 @@ def numeric_correlation_matrix(book: DataFrame) -> DataFrame:
     aggregation of plain sums, which stays in generated code (45 separate correlation aggregates do
     not) and is numerically stable; r = Sxy / sqrt(Sxx * Syy)."""
     rows = complete_rows(book).select(*[col(c).cast("double").alias(c) for c in PROFILED_NUMERIC])
-    means = rows.agg(*[F.avg(c).alias(c) for c in PROFILED_NUMERIC]).first()
+    spread = [(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in PROFILED_NUMERIC]
+    means = rows.agg(*[F.avg(c).alias(c) for c in PROFILED_NUMERIC], *spread).first()
     if means[PROFILED_NUMERIC[0]] is None:
         centred = {c: col(c) for c in PROFILED_NUMERIC}
     else:
@@ -191,10 +192,10 @@ def numeric_correlation_matrix(book: DataFrame) -> DataFrame:
     cells = []
     for a in PROFILED_NUMERIC:
         for b in PROFILED_NUMERIC:
-            if a == b:
-                value = F.when(s_(a, a) > 0, F.lit(1.0))
+            if not (means[f"varies_{a}"] and means[f"varies_{b}"]):
+                value = F.lit(None)
             else:
-                value = F.when((s_(a, a) > 0) & (s_(b, b) > 0), s_(a, b) / F.sqrt(s_(a, a) * s_(b, b)))
+                value = F.lit(1.0) if a == b else s_(a, b) / F.sqrt(s_(a, a) * s_(b, b))
             cells.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), value.cast("double").alias("correlation")))
     return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 

@@ -13,9 +13,9 @@ catalogue is answered with the list of supported topics rather than with generat
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskbook.operators.loan_book import loan_book
@@ -27,37 +27,62 @@ class UnsafeQuery(ValueError):
     """The statement is not a single read-only query."""
 
 
-def _strip_comments(sql: str) -> str:
-    sql = re.sub(r"/\*.*?\*/", " ", sql, flags=re.DOTALL)
-    return re.sub(r"--[^\n]*", " ", sql)
+#: Functions that run methods of the Java virtual machine.
+REFLECTION = {"java_method", "reflect", "try_reflect"}
 
 
 def check_read_only(spark: SparkSession, sql: str) -> str:
     """Return the statement if it is one SELECT / WITH query, else raise ``UnsafeQuery``."""
-    body = _strip_comments(sql).strip().rstrip(";").strip()
-    if not body or ";" in body:
-        raise UnsafeQuery("exactly one statement is allowed")
-    if not re.match(r"(?is)^(select|with)\b", body):
-        raise UnsafeQuery("only SELECT or WITH queries are allowed")
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(body)
-    for kind in _node_kinds(plan):
-        if any(word in kind for word in ("Command", "Insert", "Statement", "Create", "Drop", "Alter", "Merge", "Delete", "Update")):
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    except ParseException as error:
+        raise UnsafeQuery("this is not one SQL query") from error
+    nodes = _nodes(plan)
+    known = {VIEW}
+    for node in nodes:
+        if node.getClass().getSimpleName() == "UnresolvedWith":
+            known |= {node.cteRelations().apply(i)._1().lower() for i in range(node.cteRelations().size())}
+    for node in nodes:
+        kind = node.getClass().getSimpleName()
+        if kind not in READING:
             raise UnsafeQuery(f"a {kind} is not part of a read-only query")
-    return body
+        if kind == "UnresolvedRelation" and node.multipartIdentifier().mkString(".").lower() not in known:
+            raise UnsafeQuery(f"only {VIEW} can be read")
+        for name in _functions(node):
+            if name.rpartition(".")[2] in REFLECTION:
+                raise UnsafeQuery(f"{name} is not allowed")
+    return sql
+
+
+#: Parsed plan nodes that only read.
+READING = {
+    "Aggregate", "CTERelationDef", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin",
+    "LocalLimit", "Offset", "OneRowRelation", "OneRowRelation$", "Pivot", "Project", "Sort", "SubqueryAlias", "Union", "Unpivot",
+    "UnresolvedHaving", "UnresolvedInlineTable", "UnresolvedRelation", "UnresolvedSubqueryColumnAliases", "UnresolvedWith",
+    "UnresolvedOrdinal", "WithWindowDefinition", "LocalRelation", "Window",
+}
+
+
+def _nodes(plan) -> list:
+    """Every node of a parsed plan, with those of its named queries and subqueries."""
+    nodes, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        nodes.append(node)
+        for seq in (node.children(), node.innerChildren(), node.subqueries()):
+            stack += [seq.apply(i) for i in range(seq.size()) if hasattr(seq.apply(i), "children")]
+    return nodes
 
 
-def _node_kinds(plan) -> list[str]:
-    """Class names of every node of a parsed plan, including CTE definitions and subqueries."""
-    kinds, stack = [], [plan]
+def _functions(node) -> set[str]:
+    """Names of the functions that a node's expressions call."""
+    found, stack = set(), [node.expressions().apply(i) for i in range(node.expressions().size())]
     while stack:
-        node = stack.pop()
-        kinds.append(node.getClass().getSimpleName())
-        for seq in (node.children(), node.innerChildren()):
-            for i in range(seq.size()):
-                child = seq.apply(i)
-                if hasattr(child, "children"):
-                    stack.append(child)
-    return kinds
+        expression = stack.pop()
+        if expression.getClass().getSimpleName() == "UnresolvedFunction":
+            found.add(expression.nameParts().mkString(".").lower())
+        stack += [expression.children().apply(i) for i in range(expression.children().size())]
+    return found
 
 
 def readonly_sql(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
@@ -150,15 +175,10 @@ def match_topic(question: str) -> Topic | None:
 
 
 def _summarise(topic: Topic, result: DataFrame) -> str:
-    """One sentence from a result: the first row, or the five highest groups of a rate list (only
-    those five rows and a group count reach the driver, however many categories exist)."""
+    """One sentence from a result: the first row, or all groups of a rate list."""
     if topic.phrase == "list":
-        top = result.limit(5).collect()
-        if not top:
-            return "No loans match."
-        groups = result.count()
-        listed = "; ".join(f"{r['category']} {r['rate']}%" for r in top)
-        return "Default rate: " + listed + ("" if groups <= 5 else f"; ... ({groups} groups)")
+        listed = "; ".join(f"{r['category']} {r['rate']}%" for r in result.toLocalIterator())
+        return f"Default rate: {listed}" if listed else "No loans match."
     first = result.limit(1).collect()
     return topic.phrase.format(**first[0].asDict()) if first else "No loans match."
 
