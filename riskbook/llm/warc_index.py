@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from riskbook.llm.common import pieces, read_table
 from riskbook.session import materialize, new_table_path
 
-#: Captures per index block.
-BLOCK_CAPTURES = 500
+#: Captures per index block, and blocks that one task reads on average.
+BLOCK_CAPTURES, TASK_BLOCKS = 500, 8
 DIRECTORY = "first_key string, last_key string, archive string, captures string, at long, size int"
 CAPTURES = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
@@ -174,7 +174,9 @@ def read_captures(directory: DataFrame, urls: list[str] | None = None, payloads:
                         rows.append(row if payloads else row | {"payload": None})
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return directory.repartition("captures", "at").mapInArrow(read, CAPTURES)
+    # A directory row is small and stands for much work, so the number of tasks follows the blocks.
+    tasks = max(1, -(-directory.count() // TASK_BLOCKS))
+    return directory.repartition(tasks, "captures", "at").mapInArrow(read, CAPTURES)
 
 
 def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
