@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.functions import bands as B
+from riskbook.functions.dates import months_apart, utc_month
 from riskbook.functions.numeric import cents, half_up, ratio_half_up, ratio_half_up_units
 from riskbook.operators.features import clean_loans
 from riskbook.operators.prefix import running_totals
+from riskbook.sources.tables import read_loans
 
 col = F.col
 
@@ -194,3 +196,29 @@ def education_marital_cohort_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def rolling_default_rate_by_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_default_rate_by_income(clean_loans(spark, data_dir))
+
+
+# ---------------------------------------------------------------- vintages
+def vintage_default_curves(loans: DataFrame) -> DataFrame:
+    """Share of each month's new loans that has defaulted by every month on book, over all delivered rows.
+
+    A loan stays defaulted from its first row that says so. Loans are reduced to counts per vintage and month of
+    default; a vintage's curve is then read off those few counts.
+    """
+    per_loan = loans.groupBy("LoanID").agg(
+        utc_month(F.min("as_of")).alias("vintage"), utc_month(F.min(F.when(col("DefaultFlag") == 1, col("as_of")))).alias("defaulted"), F.max("as_of").alias("latest")
+    )
+    counts = per_loan.groupBy("vintage", months_apart(col("defaulted"), col("vintage")).alias("after")).agg(F.count("*").alias("n"), F.max("latest").alias("latest"))
+    vintages = counts.groupBy("vintage").agg(
+        F.sum("n").alias("loans"), F.collect_list(F.when(col("after").isNotNull(), F.struct("after", "n"))).alias("steps"), F.max("latest").alias("latest")
+    )
+    last = utc_month(F.max("latest").over(Window.partitionBy()))
+    months = vintages.withColumn("last", last).select("*", F.explode(F.sequence(F.lit(0), months_apart(col("last"), col("vintage")))).alias("months_on_book"))
+    by_then = F.filter("steps", lambda step: step["after"] <= col("months_on_book"))
+    defaults = F.aggregate(by_then, F.lit(0).cast("bigint"), lambda total, step: total + step["n"])
+    curve = months.select("vintage", "months_on_book", "loans", defaults.alias("defaults"))
+    return curve.withColumn("default_rate_pct", 100 * col("defaults") / col("loans"))
+
+
+def vintage_default_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintage_default_curves(read_loans(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbook.functions.numeric import ratio_half_up, sql_ratio_half_up
+from riskbook.functions.numeric import ratio_half_up, safe_ratio, sql_ratio_half_up
 from riskbook.operators.scoring import EXPORT_COLUMNS, scored_export_frame
 from riskbook.session import materialize, new_table_path
 from riskbook.sources.tables import write_csv
@@ -118,3 +118,44 @@ def probability_band_outcomes_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def burden_income_default_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return burden_income_default_rates(_export(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cut-offs
+#: Documented cut-offs on the exported probability; the third policy is the export's own decision.
+CUTOFF_POLICIES = {"0.25/0.30": (0.25, 0.30), "0.25/0.50": (0.25, 0.50), "0.22/0.30": None}
+CUTOFF_DECISIONS = ("Auto Approve", "Manual Review", "Auto Reject")
+
+
+def decision_cutoff_comparison(export: DataFrame) -> DataFrame:
+    """Loans, default rate and expected loss under each documented policy and decision, in one pass. Both cut-offs
+    belong to the review. Decisions without loans are listed too."""
+    p = col("predicted_default_probability")
+    sums, cells = [], []
+    for policy, cutoffs in CUTOFF_POLICIES.items():
+        if cutoffs:
+            low, high = cutoffs
+            falls = (p < low, p.between(low, high), p > high)
+        else:
+            falls = tuple(col("model_decision") == decision for decision in CUTOFF_DECISIONS)
+        for decision, under in zip(CUTOFF_DECISIONS, falls):
+            k = len(cells)
+            sums += [
+                F.count_if(under).alias(f"loans{k}"),
+                F.count_if(under & (col("DefaultFlag") == 1)).alias(f"defaults{k}"),
+                F.coalesce(F.sum(F.when(under, col("expected_loss"))), F.lit(0)).alias(f"loss{k}"),
+            ]
+            cells.append(
+                F.struct(
+                    F.lit(policy).alias("policy"),
+                    F.lit(decision).alias("decision"),
+                    col(f"loans{k}").alias("loans"),
+                    col(f"defaults{k}").alias("defaults"),
+                    safe_ratio(100 * col(f"defaults{k}"), col(f"loans{k}")).alias("default_rate_pct"),
+                    col(f"loss{k}").alias("expected_loss"),
+                )
+            )
+    return export.agg(*sums).select(F.inline(F.array(*cells)))
+
+
+def decision_cutoff_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decision_cutoff_comparison(scored_export_frame(spark, data_dir))

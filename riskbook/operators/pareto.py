@@ -51,7 +51,8 @@ def risk_score_pareto(fd: DataFrame) -> DataFrame:
 
 
 def purpose_loss_pareto(fd: DataFrame) -> DataFrame:
-    """Each purpose's share of default loss and the cumulative share from the largest loss down."""
+    """Each purpose's share of default loss and the cumulative share from the largest loss down; purposes whose
+    outcomes are all pending have neither."""
     g = fd.groupBy("LoanPurpose").agg(F.sum(col("LoanAmount").cast("bigint") * col("DefaultFlag")).alias("total_loss"))
     down = Window.orderBy(col("total_loss").desc_nulls_last(), col("LoanPurpose").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -61,7 +62,7 @@ def purpose_loss_pareto(fd: DataFrame) -> DataFrame:
         "LoanPurpose",
         "total_loss",
         ratio_half_up(col("total_loss"), total, 2, 100).alias("pct_of_total_loss"),
-        ratio_half_up(F.sum("total_loss").over(down), total, 1, 100).alias("cumulative_loss_pct"),
+        F.when(col("total_loss").isNotNull(), ratio_half_up(F.sum("total_loss").over(down), total, 1, 100)).alias("cumulative_loss_pct"),
     )
 
 

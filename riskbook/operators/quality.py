@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.operators.scoring import decided_applications
+from riskbook.operators.loan_book import loan_book
+from riskbook.operators.scoring import decide_applications, distinct_requests, model_in_force, score_applications
 from riskbook.schema import CANONICAL_LABELS, FORM_RANGES, LOAN_COLUMNS, NUMERIC_INPUTS, TEXT_INPUTS
 from riskbook.session import materialize
 from riskbook.sources.tables import read_applications, read_loans
@@ -130,13 +131,11 @@ def valid_applications(apps: DataFrame) -> DataFrame:
 
 
 def application_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine failing requests with their rules; keep the valid ones as a table for scoring.
-
-    Works on the run's table of distinct requests (re-sent copies are identical rows, so each
-    request's rules are those of any of its copies)."""
-    requests = decided_applications(spark, data_dir).select(*read_applications(spark, data_dir).columns)
+    """Quarantine failing requests with their rules; score the valid ones and write their decisions."""
+    requests = distinct_requests(read_applications(spark, data_dir))
     quarantine = materialize(application_validation(requests), "application_quarantine")
-    materialize(valid_applications(requests), "application_valid")
+    valid = score_applications(valid_applications(requests), model_in_force(spark, data_dir))
+    materialize(decide_applications(valid), "application_valid_decisions")
     return quarantine
 
 
@@ -196,3 +195,45 @@ def loan_null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_duplicate_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_duplicate_rows(read_loans(spark, data_dir))
+
+
+# ---------------------------------------------------------------- label repair
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _bare(value: Column) -> Column:
+    """``value`` without spaces, tabs, line breaks, hyphens and apostrophes, A-Z in lower case."""
+    return F.translate(value, CAPITALS + " \t\r\n-'’", CAPITALS.lower())
+
+
+def repaired_label(column: str) -> Column:
+    """The label that a value stands for, or the value as it is."""
+    spellings = {label: [label] for label in CANONICAL_LABELS[column]}
+    if set(spellings) == {"Yes", "No"}:
+        spellings = {"Yes": ["Yes", "Y"], "No": ["No", "N"]}
+    repaired = col(column)
+    for label, known in spellings.items():
+        repaired = F.when(_bare(col(column)).isin([_bare_text(text) for text in known]), label).otherwise(repaired)
+    return repaired
+
+
+def _bare_text(label: str) -> str:
+    return label.lower().translate(str.maketrans("", "", " -'"))
+
+
+def loan_label_repair(book: DataFrame) -> DataFrame:
+    """The loan book with misspelt labels repaired; all other values stay."""
+    return book.select(*[repaired_label(c).alias(c) if c in TEXT_INPUTS else col(c) for c in LOAN_COLUMNS])
+
+
+def unknown_labels(book: DataFrame) -> DataFrame:
+    """Each value that is no label of its column, with its number of loans."""
+    cells = F.array(*[F.when(_unknown(c), F.struct(F.lit(c).alias("column_name"), col(c).alias("value"))) for c in TEXT_INPUTS])
+    return book.select(F.inline(F.array_compact(cells))).groupBy("column_name", "value").agg(F.count("*").alias("loans"))
+
+
+def loan_label_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the repaired loan book, and the values that stay unknown as a table beside it."""
+    repaired = materialize(loan_label_repair(loan_book(spark, data_dir)), "loan_book_repaired")
+    materialize(unknown_labels(repaired), "loan_unknown_labels")
+    return repaired

@@ -19,9 +19,10 @@ from riskbook.functions.numeric import half_even
 from riskbook.operators.features import clean_loans
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
 from riskbook.operators.profiling import complete_rows
-from riskbook.session import new_table_path, once_per_run
-from riskbook.schema import APPLICATION_SCHEMA, DUMMY_FEATURES, ENCODED_FEATURES, LOAN_COLUMNS, NUMERIC_INPUTS
-from riskbook.sources.tables import read_applications, read_model_terms, read_uploads, table_path
+from riskbook.session import materialize, new_table_path, once_per_run
+from riskbook.schema import APPLICANT_COLUMNS, APPLICATION_SCHEMA, DUMMY_FEATURES, ENCODED_FEATURES, LOAN_COLUMNS, NUMERIC_INPUTS
+from riskbook.sources.csv_files import applicants, file_records, unreadable_records
+from riskbook.sources.tables import read_applications, read_model_terms, read_table, read_uploads, table_path, write_csv
 
 col = F.col
 
@@ -489,3 +490,14 @@ def application_top_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def upload_scoring_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_summary(decided_applications(spark, data_dir), read_uploads(spark, data_dir))
+
+
+def csv_file_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the applicants of raw CSV files and write them as CSV; records with a wrong number of cells are set
+    aside in a table of their own."""
+    records = materialize(file_records(read_table(spark, data_dir, "csv_files")), "csv_records")
+    materialize(unreadable_records(records), "csv_quarantine")
+    scored = score_applications(applicants(records), model_in_force(spark, data_dir))
+    scored = materialize(scored.select("file_id", "row_no", *APPLICANT_COLUMNS, "Prediction", "Probability"), "csv_scores")
+    write_csv(scored, new_table_path(spark, "csv_scores_export"))
+    return scored

@@ -82,6 +82,14 @@ UPLOAD_SCHEMA = T.StructType(
     ]
 )
 
+CSV_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), True),
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("content", T.StringType(), True),
+    ]
+)
+
 MODEL_TERMS_SCHEMA = T.StructType(
     [
         T.StructField("model_version", T.IntegerType(), True),
@@ -98,6 +106,7 @@ TABLE_SCHEMAS = {
     "loans": LOAN_SCHEMA,
     "applications": APPLICATION_SCHEMA,
     "uploads": UPLOAD_SCHEMA,
+    "csv_files": CSV_FILES_SCHEMA,
     "model_terms": MODEL_TERMS_SCHEMA,
 }
 
