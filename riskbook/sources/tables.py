@@ -7,6 +7,7 @@ column pruning and predicate pushdown: a job that needs three columns reads thre
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbook.schema import APPLICANT_COLUMNS, APPLICATION_SCHEMA, LOAN_SCHEMA, TABLE_SCHEMAS
@@ -39,26 +40,18 @@ def read_model_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- CSV
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, rename: dict[str, str] | None = None) -> DataFrame:
-    """Read headed CSV files with a declared schema; unparsable fields become null (PERMISSIVE) and
-    spaces around values are kept.
+    """Read headed CSV files that share one header, whose columns may come in any order.
 
-    ``rename`` maps source header names to canonical ones (e.g. a ``Default`` target column
-    delivered under that name becomes ``DefaultFlag``).
+    Columns are matched by name: missing ones are null, unknown ones ignored. Unparsable fields become null
+    and spaces around values are kept. ``rename`` maps header names to those of ``schema`` (e.g. a ``Default``
+    target column to ``DefaultFlag``). For files with headers of their own see ``riskbook.sources.csv_files``.
     """
-    rename = rename or {}
-    inverse = {v: k for k, v in rename.items()}
-    source_schema = T.StructType([T.StructField(inverse.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    df = (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(source_schema)
-        .csv(path)
-    )
-    for src, dst in rename.items():
-        df = df.withColumnRenamed(src, dst)
-    return df
+    reader = spark.read.options(header=True, escape='"', multiLine=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    header = [(rename or {}).get(name, name) for name in reader.csv(path).columns]
+    types = {f.name: f.dataType for f in schema.fields}
+    delivered = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+    df = reader.schema(delivered).csv(path)
+    return df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,6 +72,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
