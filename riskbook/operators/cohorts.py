@@ -16,7 +16,8 @@ from riskbook.functions import bands as B
 from riskbook.functions.dates import months_apart, utc_month
 from riskbook.functions.numeric import cents, half_up, ratio_half_up, ratio_half_up_units
 from riskbook.operators.features import clean_loans
-from riskbook.operators.prefix import running_totals
+from riskbook.operators.prefix import running_totals, with_rank
+from riskbook.session import materialize
 from riskbook.sources.tables import read_loans
 
 col = F.col
@@ -108,18 +109,18 @@ def _cohort_groups(fd: DataFrame, keys: list[str], extra: list) -> DataFrame:
 def employment_purpose_cohort(fd: DataFrame) -> DataFrame:
     """Purposes ranked by default rate within each employment type, with the deviation from the
     employment type's unweighted mean cohort rate (a mean of group rates, not the pooled rate)."""
-    g = _cohort_groups(fd, ["EmploymentType", "LoanPurpose"], [])
-    by_emp = Window.partitionBy("EmploymentType")
-    mean = F.avg("_rate").over(by_emp)
-    return g.select(
+    g = materialize(_cohort_groups(fd, ["EmploymentType", "LoanPurpose"], []), "employment_purpose_cohorts")
+    means = g.groupBy("EmploymentType").agg(F.avg("_rate").alias("_mean")).withColumnRenamed("EmploymentType", "_employment")
+    ranked = with_rank(g, "_rate", "purpose_risk_rank_in_employment", ["EmploymentType"])
+    return ranked.join(means, col("EmploymentType").eqNullSafe(col("_employment"))).select(
         "EmploymentType",
         "LoanPurpose",
         "total_loans",
         "total_defaults",
         col("_rate_pct").alias("default_rate_pct"),
-        F.rank().over(by_emp.orderBy(col("_rate").desc_nulls_first())).alias("purpose_risk_rank_in_employment"),
-        half_up(mean * 100, 2).alias("employment_avg_default_rate"),
-        half_up((col("_rate") - mean) * 100, 2).alias("deviation_from_employment_avg"),
+        "purpose_risk_rank_in_employment",
+        half_up(col("_mean") * 100, 2).alias("employment_avg_default_rate"),
+        half_up((col("_rate") - col("_mean")) * 100, 2).alias("deviation_from_employment_avg"),
     )
 
 

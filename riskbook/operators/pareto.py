@@ -1,8 +1,8 @@
 """Concentration (Pareto) reports: how much of the defaults, customers and losses the riskiest
 scores capture, and each loan purpose's share of default loss.
 
-Both aggregate first (at most ten risk scores, a handful of purposes) and run their running sums
-on that small result.
+Both aggregate first. Risk scores are at most ten; purposes hold free text, so their running sums are spread
+over tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from riskbook.functions.numeric import ratio_half_up, sql_ratio_half_up
 from riskbook.operators.features import clean_loans
+from riskbook.operators.prefix import running_totals
+from riskbook.session import materialize
 
 col = F.col
 
@@ -54,15 +56,14 @@ def purpose_loss_pareto(fd: DataFrame) -> DataFrame:
     """Each purpose's share of default loss and the cumulative share from the largest loss down; purposes whose
     outcomes are all pending have neither."""
     g = fd.groupBy("LoanPurpose").agg(F.sum(col("LoanAmount").cast("bigint") * col("DefaultFlag")).alias("total_loss"))
-    down = Window.orderBy(col("total_loss").desc_nulls_last(), col("LoanPurpose").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    total = F.sum("total_loss").over(Window.partitionBy())
-    return g.select(
+    g = materialize(g.withColumn("_smaller", -col("total_loss")), "purpose_losses")
+    total = g.agg(F.sum("total_loss").alias("_all"))  # one row
+    down = running_totals(g, ["_smaller", "LoanPurpose"], {"loss": col("total_loss")}, keys_unique=True, carry=["total_loss"])
+    return down.crossJoin(F.broadcast(total)).select(
         "LoanPurpose",
         "total_loss",
-        ratio_half_up(col("total_loss"), total, 2, 100).alias("pct_of_total_loss"),
-        F.when(col("total_loss").isNotNull(), ratio_half_up(F.sum("total_loss").over(down), total, 1, 100)).alias("cumulative_loss_pct"),
+        ratio_half_up(col("total_loss"), col("_all"), 2, 100).alias("pct_of_total_loss"),
+        F.when(col("total_loss").isNotNull(), ratio_half_up(col("cum_loss"), col("_all"), 1, 100)).alias("cumulative_loss_pct"),
     )
 
 

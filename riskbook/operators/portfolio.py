@@ -14,8 +14,9 @@ from riskbook.functions import bands as B
 from riskbook.functions.numeric import cents, half_up, ratio_half_up, sql_half_up, sql_ratio_half_up
 from riskbook.operators.features import clean_loans
 from riskbook.operators.loan_book import LOAN_BOOK_SQL, loan_book
-from riskbook.operators.prefix import row_numbers, running_totals
+from riskbook.operators.prefix import row_numbers, running_totals, with_rank
 from riskbook.schema import LOAN_COLUMNS
+from riskbook.session import materialize
 
 col = F.col
 
@@ -220,7 +221,8 @@ def segment_risk_ranking(fd: DataFrame) -> DataFrame:
 
 
 def purpose_loss_ranking(fd: DataFrame) -> DataFrame:
-    """Loan purposes (as stored) ranked by total default loss and by default rate."""
+    """Loan purposes (as stored) ranked by total default loss and by default rate. Purposes hold free text, so
+    their number grows with the book and no task orders them all."""
     g = fd.groupBy("LoanPurpose").agg(
         F.count(F.lit(1)).alias("total_loans"),
         F.sum("DefaultFlag").cast("bigint").alias("total_defaults"),
@@ -228,11 +230,8 @@ def purpose_loss_ranking(fd: DataFrame) -> DataFrame:
         F.sum(_loss()).alias("total_loss"),
         _avg_rate_2().alias("avg_interest_rate"),
     )
-    return g.select(
-        "*",
-        F.rank().over(Window.orderBy(col("total_loss").desc_nulls_first())).alias("loss_rank"),
-        F.rank().over(Window.orderBy(col("default_rate_pct").desc_nulls_first())).alias("default_rate_rank"),
-    )
+    by_loss = with_rank(materialize(g, "purpose_losses"), "total_loss", "loss_rank")
+    return with_rank(by_loss, "default_rate_pct", "default_rate_rank")
 
 
 def purpose_risk_adjusted_return(fd: DataFrame) -> DataFrame:

@@ -432,6 +432,10 @@ FROM uploads u LEFT JOIN g USING (upload_id)"""
 
 
 # ---------------------------------------------------------------- jobs (spark, data_dir)
+#: Folders on the first level of the scores per upload.
+UPLOAD_GROUPS = 256
+
+
 def _encoded_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_hot_encoding(loan_book(spark, data_dir))
 
@@ -468,15 +472,15 @@ def scored_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_application_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct request once and write one result set per upload (single form
-    submissions land in the null-upload partition)."""
+    """Score every distinct request once and write one result set per upload (single form submissions land in
+    the null-upload partition). Uploads grow with the data, so their folders lie below ``UPLOAD_GROUPS`` others."""
     scored = decided_applications(spark, data_dir).select("request_id", "upload_id", "Prediction", "Probability")
-    path = new_table_path(spark, "application_scores")
+    grouped = scored.withColumn("upload_group", F.pmod(F.coalesce("upload_id", F.lit(0)), F.lit(UPLOAD_GROUPS)))
     # rebalance by upload: few files per small upload, while AQE splits the bulk migration upload
     # (a tenth of all requests) over several tasks instead of one
-    scored.hint("rebalance", "upload_id").write.mode("errorifexists").partitionBy("upload_id").parquet(path)
-    back = spark.read.schema("request_id bigint, Prediction int, Probability double, upload_id bigint").parquet(path)
-    return back.select("request_id", "upload_id", "Prediction", "Probability")
+    writer = grouped.hint("rebalance", "upload_group", "upload_id").write.mode("errorifexists").partitionBy("upload_group", "upload_id")
+    writer.parquet(new_table_path(spark, "application_scores"))
+    return scored
 
 
 def application_decisions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskbook.operators.cohorts import rolling_default_rate_by_income
-from riskbook.operators.prefix import row_numbers, running_totals
+from riskbook.operators.prefix import row_numbers, running_totals, with_rank
 from riskbook.operators.quantiles import exact_quantiles, long_values
 
 
@@ -40,6 +40,17 @@ def test_row_numbers_descending(spark, skewed):
     assert got == want
 
 
+def test_ranks_with_null_groups_and_values(spark, skewed):
+    rows = skewed.select("id", F.nullif("g", F.lit("a")).alias("g"), F.nullif("v", F.lit(42)).alias("v"))
+    got = {r["id"]: r["r"] for r in with_rank(rows, "v", "r", ["g"]).collect()}
+    literal = F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_first()))
+    assert got == {r["id"]: r["r"] for r in rows.select("id", literal.alias("r")).collect()}
+
+
+def test_running_totals_of_an_empty_table(spark, skewed):
+    assert row_numbers(skewed.where("false"), ["v", "id"]).collect() == []
+
+
 def test_rolling_rate_equals_literal_window(spark, skewed):
     fd = skewed.select(
         F.col("id").alias("LoanID"),
