@@ -68,6 +68,15 @@ def test_benchmark_items_are_found_also_when_reworded(spark, docs, empty):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_in_many_copies_among_strange_words(spark):
+    rng = np.random.default_rng(6)
+    say = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), 7)) for _ in range(n))
+    item = f"{say(8)}. {say(4)}."
+    texts = [(k, f"{say(60)} {item} {say(60)}" if k % 3 == 0 else say(130)) for k in range(900)]
+    found = decontamination.benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, item), (2, f"{say(30)}.")], "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, 1) for k in range(0, 900, 3)}
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_subsequence([], list("ab")) == 0
