@@ -47,7 +47,9 @@ def interleaved_shards(rows: DataFrame, shards: int, source: str = "source", see
     slices = max(1, -(-total // SLICE_ROWS))
     sliced = F.floor((F.col("_draw") / F.lit(2.0**64) + 0.5) * slices)
     ranked = _places(packed, "_source", sliced, [F.col("_draw"), F.col("_kept")], "_rank").join(sizes, "_source")
-    share = (F.col("_rank") + 0.5) / F.col("_size")
+    # Each source starts at an offset of its own, or all sources with few rows would meet in the same shards.
+    offset = F.xxhash64("_source", F.lit(seed + 1)) / F.lit(2.0**64) + 0.5
+    share = (F.col("_rank") + offset) / F.col("_size")
     ranked = ranked.select("_kept", "_source", share.alias("_share"))
     placed = _places(ranked, None, F.floor(F.col("_share") * slices), [F.col("_share"), F.xxhash64("_source", F.lit(seed)), F.col("_source")], "_place")
     shard = F.expr(f"_place * {shards} div {max(1, total)}")

@@ -51,6 +51,12 @@ def test_shards_have_equal_counts_and_the_mixture(spark, docs, empty, monkeypatc
     assert sharding.interleaved_shards(docs, 40).count() == docs.count() and sharding.interleaved_shards(empty, 40).count() == 0
 
 
+def test_sources_with_one_row_are_spread_over_all_shards(spark):
+    rows = spark.range(2000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "hot").otherwise(F.col("id").cast("string")).alias("source"))
+    got = sharding.interleaved_shards(rows, 10).toPandas()
+    assert all(0.35 < (shard["source"] == "hot").mean() < 0.65 and len(shard) == 200 for _, shard in got.groupby("shard"))
+
+
 def test_benchmark_items_are_found_also_when_reworded(spark, docs, empty):
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("abcdefghij"), 6)) for _ in range(3000)]
