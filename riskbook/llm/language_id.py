@@ -22,18 +22,21 @@ from riskbook.llm.common import bounded_sample, learnable, pieces, read_table, s
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 WIDTHS = (3, 4)
+#: Texts of fewer bytes are less certain, so they have a rejection limit of their own.
+SHORT = 200
 #: Bytes of ASCII letters in lower case, bytes of other scripts as they are, all else a space.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 
 
 @dataclass
 class LanguageModel:
-    """Languages, their scores per letter group (one row each, the bias last) and the score under
-    which a document is rejected."""
+    """Languages, their scores per letter group (one row each, the bias last) and the scores under
+    which a document, and one of fewer than ``SHORT`` bytes, is rejected."""
 
     languages: list[str]
     scores: np.ndarray
     least: float
+    least_short: float
 
 
 def letter_groups(data: np.ndarray, width: int) -> np.ndarray:
@@ -59,21 +62,23 @@ def _features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: list[bytes], languages: list[str], dims: int, epochs: int, rate: float, keep: float, seed: int) -> LanguageModel:
-    """Fit embeddings and softmax; the rejection score is set on a tenth of the texts that the descent
-    doesn't see, so that a share ``keep`` of those answered rightly is accepted."""
+    """Fit embeddings and softmax; the rejection scores are set on a tenth of the texts that the descent
+    doesn't see, so that a share ``keep`` of those answered rightly is accepted, among long and short ones each."""
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     which = {name: k for k, name in enumerate(names)}
-    rows = []
-    for text, language in zip(texts, languages):
+    rows, lengths, owners = [], [], []
+    for k, (text, language) in enumerate(zip(texts, languages)):
         whole = np.frombuffer(text, np.uint8)
         start = int(rng.integers(0, max(1, len(whole) - 40)))
-        for part in (whole, whole[start : start + int(rng.integers(20, 200))]):
+        for part in (whole, whole[start : start + int(rng.integers(20, SHORT))]):
             ids, share = _features(part)
             if len(ids):
                 rows.append((ids, share, which[language]))
-    order = rng.permutation(len(rows))
-    checked, fitted = order[: len(rows) // 10], order[len(rows) // 10 :]
+                lengths.append(len(part))
+                owners.append(k)
+    unseen = np.isin(owners, rng.permutation(len(texts))[: len(texts) // 10])
+    checked, fitted = np.flatnonzero(unseen), np.flatnonzero(~unseen)
     embedding = rng.normal(0, 0.1, (BUCKETS, dims)).astype(np.float32)
     output = np.zeros((dims, len(names)), np.float32)
     bias = np.zeros(len(names), np.float32)
@@ -92,14 +97,16 @@ def train(texts: list[bytes], languages: list[str], dims: int, epochs: int, rate
             bias -= step * error * 0.1
             embedding[ids] -= (step * 20) * share[:, None] * back
             done += 1
-    model = LanguageModel(names, np.vstack([embedding @ output, bias]).T.astype(np.float32).copy(), 0.0)
-    right = []
+    model = LanguageModel(names, np.vstack([embedding @ output, bias]).T.astype(np.float32).copy(), 0.0, 0.0)
+    right, right_short = [], []
     for k in checked:
         ids, share, true = rows[k]
         z = model.scores[:, ids] @ share + model.scores[:, -1]
         p = np.exp(z - z.max())
         if p.argmax() == true:
-            right.append(p.max() / p.sum())
+            (right_short if lengths[k] < SHORT else right).append(p.max() / p.sum())
+    if right_short:
+        model.least = model.least_short = float(np.quantile(right_short, 1 - keep))
     if right:
         model.least = float(np.quantile(right, 1 - keep))
     return model
@@ -117,22 +124,22 @@ def fit_language_model(
         rows_ = pa.Table.from_batches(list(batches), schema=pa.schema([("text", pa.string()), ("lang", pa.string())])).to_pylist()
         if rows_:
             m = train([r["text"].encode() for r in rows_], [r["lang"] for r in rows_], dims, epochs, rate, keep, seed)
-            yield pa.RecordBatch.from_pylist([{"languages": m.languages, "scores": m.scores.tobytes(), "least": m.least}])
+            yield pa.RecordBatch.from_pylist([{"languages": m.languages, "scores": m.scores.tobytes(), "least": m.least, "least_short": m.least_short}])
 
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sample = bounded_sample(known, "doc_id", rows).select("text", "lang").coalesce(1)
-    got = sample.mapInArrow(fit, "languages array<string>, scores binary, least double").collect()
+    got = sample.mapInArrow(fit, "languages array<string>, scores binary, least double, least_short double").collect()
     if not got:
-        return LanguageModel([], np.zeros((0, BUCKETS + 1), np.float32), 0.0)
+        return LanguageModel([], np.zeros((0, BUCKETS + 1), np.float32), 0.0, 0.0)
     names = list(got[0]["languages"])
-    return LanguageModel(names, np.frombuffer(got[0]["scores"], np.float32).reshape(len(names), -1), got[0]["least"])
+    return LanguageModel(names, np.frombuffer(got[0]["scores"], np.float32).reshape(len(names), -1), got[0]["least"], got[0]["least_short"])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (its probability, 0 to 1) and ``rejected`` per document.
 
     The whole text counts. A null text, one without a letter, or an untrained model gives ``und`` with
-    score 0 and is rejected; so is a document whose score lies under the model's calibrated limit
+    score 0 and is rejected; so is a document whose score lies under the model's calibrated limit for its length
     (it keeps its best language). Repeated rows are answered each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -161,8 +168,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 p = np.exp(z - z.max(0))
                 best = np.where(answered, p.argmax(0), best)
                 sure = np.where(answered, p.max(0) / p.sum(0), 0.0)
+            limit = np.where(np.diff(at) < SHORT, m.least_short, m.least)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(sure, pa.float64()), pa.array(~answered | (sure < m.least))],
+                [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(sure, pa.float64()), pa.array(~answered | (sure < limit))],
                 ["doc_id", "lang_pred", "score", "rejected"],
             )
 

@@ -93,6 +93,15 @@ def test_languages_of_unseen_texts(spark, docs, empty, medium_dir):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, untrained).collect()} == {"und"}
 
 
+def test_texts_in_an_unlearnt_language_are_rejected(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").where(F.octet_length("text") >= language_id.SHORT)
+    seen = F.col("doc_id") % 4 != 0
+    model = language_id.fit_language_model(table.where(seen & (F.col("lang") != "es")))
+    found = language_id.identify_languages(table.where(~seen), model).join(table.select("doc_id", "lang"), "doc_id")
+    rejected = {r["unlearnt"]: r["share"] for r in found.groupBy((F.col("lang") == "es").alias("unlearnt")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+    assert rejected[True] > 0.95 and rejected[False] < 0.01
+
+
 def test_quality_of_unseen_texts(spark, docs, empty, medium_dir):
     table = spark.read.parquet(f"{medium_dir}/documents.parquet").join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id")
     seen = F.col("doc_id") % 4 != 0
