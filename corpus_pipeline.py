@@ -43,9 +43,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def target_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thins out domains above their target; no document is repeated, and clean documents stay."""
+    """Thins out low and toxic documents above their target; no document is repeated, and clean documents stay."""
     labelled = labelled_domains(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, mixture_rates(docs, labelled, TARGETS, most=1).where("copies = 0"))
+    return _without(docs, mixture_rates(docs, labelled, TARGETS, most=1, whole="clean").where("copies = 0"))
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

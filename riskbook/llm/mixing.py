@@ -88,12 +88,13 @@ def domain_shares(docs: DataFrame, model: DomainModel) -> DataFrame:
     return placed.select("doc_id", "n_words", total.alias("total"), "e").select("doc_id", "n_words", F.transform("e", lambda e: e / F.col("total")).alias("shares"))
 
 
-def fit_rates(shares: DataFrame, targets: list[float], most: float | None = None, rounds: int = 40, close: float = 1e-3) -> Column:
+def fit_rates(shares: DataFrame, targets: list[float], most: float | None = None, rounds: int = 40, close: float = 1e-3, whole: int | None = None) -> Column:
     """The rate of each row of ``shares`` as a column expression.
 
     ``targets`` are shares of the corpus's words. Rates start at 1 and stay between 0 and ``most``. Residuals are
     taken relative to a domain's size, which keeps every step stable. The descent ends when all totals are
-    within ``close`` of the corpus, when they no longer move, or after ``rounds``.
+    within ``close`` of the corpus, when they no longer move, or after ``rounds``. Rows whose likeliest domain is
+    number ``whole`` keep the rate 1, also if that domain is above its target.
     """
     words = lambda rate: [F.sum(F.col("n_words") * rate * F.get("shares", k)) for k in range(len(targets))]
     rate, before = F.lit(1.0), None
@@ -101,28 +102,31 @@ def fit_rates(shares: DataFrame, targets: list[float], most: float | None = None
     corpus, held = sum(sizes), sizes
     for _ in range(rounds if corpus else 0):
         left = [now - goal * corpus for now, goal in zip(held, targets)]
+        if whole is not None:
+            left[whole] = min(0.0, left[whole])
         if max(map(abs, left)) <= close * corpus or before and max(abs(a - b) for a, b in zip(held, before)) <= close / 10 * corpus:
             break
         step = sum((F.get("shares", k) * (gap / size) for k, (gap, size) in enumerate(zip(left, sizes)) if size > 0), F.lit(0.0))
         rate = F.greatest(F.lit(0.0), rate - step)
         rate = rate if most is None else F.least(F.lit(float(most)), rate)
+        rate = rate if whole is None else F.when(F.get("shares", whole) >= F.array_max("shares"), 1.0).otherwise(rate)
         before, held = held, [value or 0.0 for value in shares.agg(*[c.alias(f"s{k}") for k, c in enumerate(words(rate))]).first()]
     return rate
 
 
-def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float | None = None) -> DataFrame:
+def mixture_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], most: float | None = None, whole: str | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``shares`` (a map from domain to probability), ``rate`` and ``copies`` per row.
 
     ``copies`` is the rate rounded up or down by a draw that depends on the id alone, so that it meets the rate
     on average. ``most`` bounds the rates: with 1 no document is repeated, and a domain that can't reach its
-    target stays whole. Domains missing from ``targets`` get none. Without labelled rows every rate is 1. Rows
+    target stays whole. Documents that most likely belong to the domain ``whole`` keep the rate 1. Domains missing from ``targets`` get none. Without labelled rows every rate is 1. Rows
     that repeat an id get the same number of copies; a null id is drawn like an id of its own.
     """
     model = fit_domains(labelled)
     if not model.domains:
         return docs.select("doc_id", F.size(text_terms(F.col("text"))).cast("long").alias("n_words"), F.expr("cast(map() as map<string,double>)").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     shares = materialize(domain_shares(docs, model), "domain-shares")
-    rate = fit_rates(shares, [targets.get(name, 0.0) for name in model.domains], most)
+    rate = fit_rates(shares, [targets.get(name, 0.0) for name in model.domains], most, whole=model.domains.index(whole) if whole in model.domains else None)
     draw = F.xxhash64("doc_id", F.lit(29)) / F.lit(2.0**64) + 0.5
     rated = shares.withColumn("rate", rate)
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("shares"))

@@ -6,6 +6,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskbook.llm import components, decontamination, mixing, sharding, simhash, warc_index
 
 
@@ -101,6 +102,19 @@ def test_rates_meet_the_targets(spark, docs, empty):
     assert mixing.mixture_rates(empty, labelled, mixing.TARGETS).count() == 0
 
 
+def test_clean_documents_stay_when_they_exceed_their_target(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    say = lambda words: " ".join(rng.choice(words, 40))
+    # Made-up texts and labels: 98 % clean, 1 % low, 1 % toxic.
+    kinds = ["low" if k % 100 == 0 else "toxic" if k % 100 == 1 else "clean" for k in range(2000)]
+    words = {kind: [f"{kind}{chr(97 + k)}" for k in range(20)] for kind in set(kinds)}
+    docs = spark.createDataFrame([(k, say(words[kind])) for k, kind in enumerate(kinds)], "doc_id long, text string")
+    labels = [(k, int(kind == "clean"), int(kind == "toxic")) for k, kind in enumerate(kinds)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = {r["doc_id"] for r in corpus_pipeline.target_mixture(spark, docs, str(tmp_path)).collect()}
+    assert left == {k for k, kind in enumerate(kinds) if kind != "toxic"}
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     monkeypatch.setattr(warc_index, "BLOCK_CAPTURES", 3)
     # Made-up pages: equal payloads, line breaks that look like record ends, odd and missing URLs.
