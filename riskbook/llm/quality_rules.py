@@ -16,6 +16,8 @@ from riskbook.session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
+#: A line of at least so many words is hardly written twice by chance, so fewer documents tell that a host repeats it.
+SEVERAL_WORDS = 5
 
 
 def given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -89,18 +91,23 @@ def document_lines(docs: DataFrame, host: str) -> DataFrame:
     return rows.select("doc_id", "host", "text_hash", "l.line", "l.n_words")
 
 
-def common_lines(lines: DataFrame, max_docs: int, max_share: float) -> DataFrame:
-    """``host`` and ``line`` of the lines found in more than ``max_docs`` documents of a host that are also
-    more than a share ``max_share`` of its documents. Exact copies count as one document, so a text isn't
-    taken for page furniture because it was copied."""
-    seen = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("docs"))
+def common_lines(lines: DataFrame, max_docs: int, max_share: float, few: int, many: int) -> DataFrame:
+    """``host`` and ``line`` of the lines that a host repeats.
+
+    A line of several words is one if more than ``few`` documents have it that are also more than a share
+    ``max_share`` of the host's, or if more than ``many`` have it, however large the host is. A shorter line must
+    be in more than ``max_docs`` documents and more than that share. Exact copies count as one document, so a
+    text isn't taken for page furniture because it was copied."""
+    seen = lines.select("host", "line", "n_words", "text_hash").distinct().groupBy("host", "line", "n_words").agg(F.count("*").alias("docs"))
     sizes = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("host_docs"))
-    often = seen.where(F.col("docs") > max_docs).join(sizes, "host")
-    return often.where(F.col("docs") > max_share * F.col("host_docs")).select("host", "line")
+    several = F.col("n_words") >= SEVERAL_WORDS
+    often = seen.where(F.col("docs") > F.when(several, min(few, many)).otherwise(max_docs)).join(sizes, "host")
+    frequent = (F.col("docs") > F.when(several, few).otherwise(max_docs)) & (F.col("docs") > max_share * F.col("host_docs"))
+    return often.where(frequent | several & (F.col("docs") > many)).select("host", "line")
 
 
 def quality_verdicts(
-    docs: DataFrame, host: str = "source", max_docs: int = 20, max_share: float = 0.05, least_left: float = 0.5
+    docs: DataFrame, host: str = "source", max_docs: int = 20, max_share: float = 0.05, least_left: float = 0.5, few: int = 4, many: int = 1000
 ) -> DataFrame:
     """``text_statistics`` of every row with ``base_failed``, ``common`` (hashes of the lines that its host
     repeats), ``own_share`` (share of words outside those lines) and ``kept``.
@@ -113,7 +120,7 @@ def quality_verdicts(
     statistics = text_statistics(docs)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     lines = materialize(document_lines(docs, host), "document-lines")
-    common = common_lines(lines, max_docs, max_share).withColumn("is_common", F.lit(True))
+    common = common_lines(lines, max_docs, max_share, few, many).withColumn("is_common", F.lit(True))
     is_common = F.col("is_common").isNotNull()
     marked = lines.join(common, ["host", "line"], "left").groupBy("doc_id").agg(
         (F.sum(F.when(is_common, 0).otherwise(F.col("n_words"))) / F.sum("n_words")).alias("own_share"),

@@ -32,6 +32,18 @@ def test_lines_of_a_host_reject_only_documents_without_words_of_their_own(spark)
     assert not kept[100] and kept[101] and all(kept[k] for k in range(30))
 
 
+def test_a_line_is_common_on_small_medium_and_hot_hosts(spark):
+    menu = "home products about us contact imprint privacy and terms of use"
+    own = F.concat_ws(" ", *[F.concat(F.lit(f"w{j}x"), F.col("id")) for j in range(4)])
+    host = lambda name, size, holders: spark.range(size).select(
+        F.concat(F.lit(f"{name}-"), "id").alias("doc_id"), F.lit(name).alias("source"), F.when(F.col("id") < holders, F.concat(F.lit(f"{menu}\nyes\n"), own)).otherwise(own).alias("text")
+    )
+    docs = host("small", 12, 6).union(host("medium", 400, 40)).union(host("hot", 40_000, 1200)).union(host("rare", 400, 4))
+    lines = quality_rules.quality_verdicts(docs).groupBy(F.split("doc_id", "-")[0].alias("host")).agg(F.count_if(F.size("common") > 0).alias("n"), F.max(F.size("common")).alias("most"))
+    # The short line "yes" is common only where many documents and a large share of them have it.
+    assert {r["host"]: (r["n"], r["most"]) for r in lines.collect()} == {"small": (6, 1), "medium": (40, 2), "hot": (1200, 1), "rare": (0, 0)}
+
+
 def test_line_dedup_matches_plain_python(docs, empty):
     texts = {r["doc_id"]: (r["text"] or "").split("\n") for r in docs.where("doc_id is not null").collect()}
     key = lambda line: re.sub(r"[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
