@@ -28,6 +28,8 @@ from riskbook.session import materialize
 COUNTED, COUNTED_OF = 3, 16
 #: Most matches that a prefix may be lengthened to ask for.
 MOST_MATCHES = 8
+#: Rows of ids that are sent to every task (some 50 MB) rather than texts being shuffled to meet them.
+FEW_ROWS = 2_000_000
 #: Documents that one task compares at most two such parts of.
 PART_ROWS = 1024
 #: Families up to so many parts are compared as a whole, larger ones by shingle.
@@ -65,6 +67,11 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
+def few_or_all(ids: DataFrame) -> DataFrame:
+    """A written table of ids, to be broadcast if it's counted as small; otherwise Spark chooses the join."""
+    return F.broadcast(ids) if ids.count() <= FEW_ROWS else ids
+
+
 def shingle_digests(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``digest`` (of the whole set; null if it's empty) and the ``counted`` hashes."""
 
@@ -99,13 +106,13 @@ def candidate_prefixes(docs: DataFrame, digests: DataFrame, shingle: int, percen
     nodes = sets.groupBy("digest").agg(F.min("doc_id").alias("node"))
     first = sets.join(nodes.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi").dropDuplicates(["digest", "doc_id"])
     distinct = materialize(first.withColumnRenamed("doc_id", "node"), "distinct-sets")
-    each = distinct.select("node", "digest", F.explode("counted").alias("token"))
-    held = materialize(each.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"), "shared-shingles")
-    shared = each.join(held, "token").groupBy("node", "digest").agg(F.collect_list(F.struct("token", "held")).alias("shared"))
+    each = distinct.select("node", F.explode("counted").alias("token"))
+    held = materialize(each.groupBy("token").agg(F.count("*").cast("int").alias("held")).where("held > 1"), "shared-shingles")
+    shared = each.join(held, "token").groupBy("node").agg(F.collect_list(F.struct("token", "held")).alias("shared"))
     sizes = distinct.select("node", "digest", "n_shingles", F.size("counted").alias("n_counted"))
     own = F.col("n_counted") - F.coalesce(F.size("shared"), F.lit(0))
     slack = F.expr(f"n_shingles - ({percent} * n_shingles + 99) div 100")
-    open_ = sizes.join(shared, ["node", "digest"], "left").where(own <= slack)
+    open_ = sizes.join(shared, "node", "left").where(own <= slack)
     open_ = materialize(open_.select(F.col("node").alias("doc_id"), "digest", "shared.token", "shared.held"), "open-sets")
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +125,10 @@ def candidate_prefixes(docs: DataFrame, digests: DataFrame, shingle: int, percen
                     continue  # another text under the same id
                 count = np.where(_counted(found), 1, 2)  # those not counted may be shared
                 if row["token"]:
-                    count[np.searchsorted(found, np.array(row["token"], np.int64).view(np.uint64))] = row["held"]
+                    shared = np.array(row["token"], np.int64).view(np.uint64)
+                    place = np.minimum(np.searchsorted(found, shared), len(found) - 1)
+                    own = found[place] == shared  # an id that repeats brings shingles of its other texts
+                    count[place[own]] = np.array(row["held"])[own]
                 by = np.lexsort((found, count, ~_counted(found)))
                 found, count = found[by], count[by]
                 slack = _slack(len(found), percent)
@@ -132,7 +142,7 @@ def candidate_prefixes(docs: DataFrame, digests: DataFrame, shingle: int, percen
                 tokens.append(found[others])
             yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.int64()) for v in out.values()), _lists(tokens)], [*out, "tokens"])
 
-    texts = docs.join(open_, "doc_id").select("doc_id", "text", "digest", "token", "held")
+    texts = docs.join(few_or_all(open_.select("doc_id")), "doc_id", "left_semi").join(open_, "doc_id").select("doc_id", "text", "digest", "token", "held")
     return texts.mapInArrow(order, "node long, size long, ask long, short long, long long, tokens array<long>")
 
 
@@ -205,7 +215,7 @@ def shingle_links(prefixes: DataFrame, percent: int) -> DataFrame:
                 b += found[1]
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    gathered = dealt.join(prefixes, "node").select("bucket", "part", "node", "size", "ask", "long", "tokens")
+    gathered = prefixes.join(few_or_all(materialize(dealt, "dealt-documents")), "node").select("bucket", "part", "node", "size", "ask", "long", "tokens")
     return gathered.repartition("bucket", "part").sortWithinPartitions("bucket", "part").mapInArrow(link, "a long, b long")
 
 
