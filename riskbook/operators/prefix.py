@@ -34,7 +34,8 @@ def _sort_key(order: list[str], descending: bool) -> Column:
 def block_of(df: DataFrame, order: list[str], descending: bool, blocks: int) -> Column:
     """Number of a row's block along ``order``, for blocks that hold about equally many rows of ``df``."""
     key = _sort_key(order, descending)
-    sample = df.select(key.alias("key")).orderBy(F.rand(7)).limit(SAMPLED * blocks)
+    share = SAMPLED * blocks / max(1, df.count())
+    sample = df.select(key.alias("key")).where(F.rand(7) < share)
     ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     ends = F.transform(F.sequence(F.lit(1), F.lit(blocks)), lambda i: F.get("keys", (i * F.size("keys") / (blocks + 1)).cast("int")))
     chosen = ordered.where(F.size("keys") > 0).select(F.array_distinct(ends).alias("ends"))
