@@ -127,7 +127,8 @@ def fit_language_model(
             yield pa.RecordBatch.from_pylist([{"languages": m.languages, "scores": m.scores.tobytes(), "least": m.least, "least_short": m.least_short}])
 
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    sample = bounded_sample(known, "doc_id", rows).select("text", "lang").coalesce(1)
+    # In an order of their own, so that the model doesn't depend on how the table is stored.
+    sample = bounded_sample(known, "doc_id", rows).select("text", "lang").repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "lang")
     got = sample.mapInArrow(fit, "languages array<string>, scores binary, least double, least_short double").collect()
     if not got:
         return LanguageModel([], np.zeros((0, BUCKETS + 1), np.float32), 0.0, 0.0)

@@ -20,31 +20,32 @@ from pyspark.sql import functions as F
 from riskbook.llm.common import pieces, read_table, runs, whole_groups
 from riskbook.session import materialize
 
-LINES = "h1 long, h2 long, doc_id long, line int, n_lines int"
+LINES = "h1 long, h2 long, doc_id long, text_hash long, line int, n_lines int"
 
 
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per line of at least ``min_chars`` characters: its hash (``h1``, ``h2``), ``doc_id``,
-    ``line`` (from 0) and the document's number of lines. ASCII white space at a line's ends and the case
+    ``text_hash``, ``line`` (from 0) and the document's number of lines. ASCII white space at a line's ends and the case
     of A-Z don't count."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            digests, doc, line, total = [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            digests, doc, texts, line, total = [], [], [], [], []
+            for doc_id, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text"))):
                 lines = text.encode().lower().split(b"\n")
                 for k, key in enumerate(lines):
                     key = key.strip()
                     if len(key) >= min_chars and (key.isascii() or len(key.decode()) >= min_chars):
                         digests.append(xxhash.xxh3_128_digest(key))
                         doc.append(doc_id)
+                        texts.append(text_hash)
                         line.append(k)
                         total.append(len(lines))
             h = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            columns = [pa.array(h[:, 0]), pa.array(h[:, 1]), pa.array(doc, pa.int64()), pa.array(line, pa.int32()), pa.array(total, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["h1", "h2", "doc_id", "line", "n_lines"])
+            columns = [pa.array(h[:, 0]), pa.array(h[:, 1]), pa.array(doc, pa.int64()), pa.array(texts, pa.int64()), pa.array(line, pa.int32()), pa.array(total, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["h1", "h2", "doc_id", "text_hash", "line", "n_lines"])
 
-    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     return known.mapInArrow(hash_lines, LINES)
 
 
@@ -65,7 +66,7 @@ def _judged(table: pa.Table, min_docs: int, opens: bool, ends: bool) -> pa.Recor
 
 
 def dropped_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """``doc_id``, ``line`` and ``n_lines`` of every line to drop.
+    """``doc_id``, ``text_hash``, ``line`` and ``n_lines`` of every line to drop.
 
     The first and last hash of a range may reach into the next one. Their lines come back undecided and
     are settled by counts over all ranges; that is all that a very common line costs.
@@ -88,31 +89,32 @@ def dropped_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     open_ = found.where("undecided")
     common = open_.select("h1", "h2", "doc_id").distinct().groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
     settled = open_.join(common.where(F.col("docs") >= min_docs), ["h1", "h2"]).where("doc_id <> keeper")
-    columns = ["doc_id", "line", "n_lines"]
+    columns = ["doc_id", "text_hash", "line", "n_lines"]
     return found.where("not undecided").select(*columns).unionByName(settled.select(*columns))
 
 
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """``doc_id`` and ``keep`` (a compressed bitmap, one bit per line) of each document that loses lines.
+    """``doc_id``, ``text_hash`` and ``keep`` (a compressed bitmap, one bit per line) of each document that loses lines.
 
     A line of at least ``min_chars`` characters found in at least ``min_docs`` documents stays only in the
     document with the largest ``doc_id``, where each of its repeats stays too. Rows with a null id or text
-    lose nothing. Rows that repeat an id count as one document.
+    lose nothing. Rows that repeat an id count as one document, and each text of theirs has a bitmap of its own.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "doc_id"):
-            doc, line, total = (table.column(c).to_numpy() for c in ("doc_id", "line", "n_lines"))
-            bounds = runs(doc)
+        for table in whole_groups(batches, "doc_id", "text_hash"):
+            doc, texts, line, total = (table.column(c).to_numpy() for c in ("doc_id", "text_hash", "line", "n_lines"))
+            bounds = runs(doc, texts)
             maps = []
             for start, stop in zip(bounds[:-1], bounds[1:]):
                 keep = np.ones(total[start:stop].max(), bool)
                 keep[line[start:stop]] = False
                 maps.append(zlib.compress(np.packbits(keep).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(doc[bounds[:-1]]), pa.array(maps, pa.binary())], ["doc_id", "keep"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[bounds[:-1]]), pa.array(texts[bounds[:-1]]), pa.array(maps, pa.binary())], ["doc_id", "text_hash", "keep"])
 
     dropped = dropped_lines(docs, min_chars, min_docs)
-    return dropped.repartition("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, "doc_id long, keep binary")
+    keys = ["doc_id", "text_hash"]
+    return dropped.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(pack, "doc_id long, text_hash long, keep binary")
 
 
 def without_dropped_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -135,7 +137,8 @@ def without_dropped_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "n_dropped", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    joined = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(bitmaps, "doc_id", "left")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    joined = texts.join(bitmaps, ["doc_id", "text_hash"], "left")
     return joined.select("doc_id", "text", "keep").mapInArrow(apply, f"doc_id {kind}, n_lines long, n_dropped long, text string")
 
 

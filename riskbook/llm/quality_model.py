@@ -121,7 +121,7 @@ def fit_quality_model(labelled: DataFrame, rows: int = 12_000, trees: int = 120,
 
     known = labelled.where("quality is not null").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
     sample = bounded_sample(known, "doc_id", rows).select("text", "quality")
-    measured = sample.mapInArrow(measure, "x array<double>, quality int").coalesce(1)
+    measured = sample.mapInArrow(measure, "x array<double>, quality int").repartition(1).sortWithinPartitions("x", "quality")
     got = measured.mapInArrow(fit, "feature binary, cut binary, leaf binary, base double").collect()
     if not got:
         return None

@@ -87,7 +87,9 @@ def document_lines(docs: DataFrame, host: str) -> DataFrame:
         F.transform(F.split("text", "\n"), lambda line: F.struct(_line_hash(line).alias("line"), F.size(words(line)).alias("n_words"))),
         lambda line: line["n_words"] > 0,
     )
-    rows = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host"), F.xxhash64("text", F.lit(1)).alias("text_hash"), F.explode(lines).alias("l"))
+    # The text is hashed before its lines are listed, or it would be hashed again for each of them.
+    texts = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")).alias("host"), F.xxhash64("text", F.lit(1)).alias("text_hash"), "text")
+    rows = texts.select("doc_id", "host", "text_hash", F.explode(lines).alias("l"))
     return rows.select("doc_id", "host", "text_hash", "l.line", "l.n_words")
 
 
@@ -115,7 +117,7 @@ def quality_verdicts(
     The base rules fail texts of under 10 words and texts in which over a fifth of the words are repeated.
     A document is kept if it passes them and at least ``least_left`` of its words are its own. A null host
     is a host of its own. Null, empty and blank texts fail the base rules. Rows that repeat an id are one
-    document to the line rule.
+    document to the line rule. Rows without an id have no lines to it, so they are never kept.
     """
     statistics = text_statistics(docs)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from riskbook.llm.common import pieces, read_table
 
 #: Split pattern that belongs to the byte-level vocabularies.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: White space that is long enough to exhaust the splitter's stack if another character follows.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -29,6 +32,13 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of ``text``. Very long white space is cut before its last character, which the split pattern leaves
+    to the next word anyway, so the tokens are the same."""
+    cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
+    return [token for start, stop in zip(cuts, cuts[1:]) for token in encoding.encode_ordinary(text[start:stop])]
+
+
 def section_tokens(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Tokens of each section. ``starts`` are the sections' first bytes in order, the first one 0; ``lengths``
     are the tokens' lengths in bytes. A token counts where it starts."""
@@ -55,7 +65,7 @@ def count_section_tokens(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 lines = (text or "").split("\n")
                 chars = np.cumsum([0, *(len(line) + 1 for line in lines)])
                 sizes = chars if not text or text.isascii() else np.cumsum([0, *(len(line.encode()) + 1 for line in lines)])
-                tokens.append(section_tokens(sizes[:-1], length[encoding.encode_ordinary(text or "")]))
+                tokens.append(section_tokens(sizes[:-1], length[encode_whole(encoding, text or "")]))
                 chars[-1] -= 1
                 row.append(np.full(len(lines), k))
                 section.append(np.arange(len(lines)))

@@ -80,13 +80,13 @@ def parse_record(packed: bytes) -> dict:
 
 
 def repeated_payloads(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """``page_id`` and ``refers_to`` of each page whose payload of at least ``min_bytes`` bytes also belongs to
+    """``page_id``, ``digest`` and ``refers_to`` of each page whose payload of at least ``min_bytes`` bytes also belongs to
     a page with a larger id (the largest is referred to)."""
     html = F.coalesce("html", F.lit(""))
     small = pages.where(F.octet_length(html) >= min_bytes).select("page_id", F.sha1(html).alias("digest"))
     small = materialize(small, "payload-digests")
     shared = small.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return small.join(shared, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return small.join(shared, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -131,7 +131,7 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     known = pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), url_key(F.col("url")).alias("key"))
     # Written first: Spark then knows its size, and needn't move the pages for the join while it is small.
     repeats = materialize(repeated_payloads(known, min_bytes), "repeated-payloads")
-    planned = known.join(repeats, "page_id", "left").select("page_id", "url", "html", "key", "refers_to")
+    planned = known.withColumn("digest", F.sha1("html")).join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "html", "key", "refers_to")
     ordered = planned.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
     return materialize(ordered.mapInArrow(write, DIRECTORY), "capture-directory")
 
@@ -183,6 +183,6 @@ def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read every capture back over the index, and report what the archives hold."""
     directory = write_archives(read_table(spark, data_dir, "pages"))
     held = materialize(read_captures(directory, payloads=False).drop("payload", "url"), "captures")
-    sizes = held.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
-    joined = held.join(sizes, "refers_to", "left")
+    sizes = held.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes"))
+    joined = held.join(sizes.distinct(), ["refers_to", "payload_digest"], "left")
     return joined.select("page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
