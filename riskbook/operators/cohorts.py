@@ -223,3 +223,30 @@ def vintage_default_curves(loans: DataFrame) -> DataFrame:
 
 def vintage_default_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage_default_curves(read_loans(spark, data_dir))
+
+
+# ---------------------------------------------------------------- life table
+def default_life_table(loans: DataFrame) -> DataFrame:
+    """Chance of default by each month on book, over all delivered rows.
+
+    A loan counts as at risk from its first month until it defaults or was last seen without a default; young loans
+    thus say nothing about months that they haven't reached. Loans are reduced to counts per month first.
+    """
+    seen = loans.groupBy("LoanID").agg(
+        F.min("as_of").alias("first"), F.min(F.when(col("DefaultFlag") == 1, col("as_of"))).alias("defaulted"), F.max(F.when(col("DefaultFlag") == 0, col("as_of"))).alias("watched")
+    )
+    until = F.coalesce("defaulted", "watched")
+    known = seen.where(until.isNotNull()).select(months_apart(utc_month(until), utc_month(col("first"))).alias("months_on_book"), col("defaulted").isNotNull().cast("bigint").alias("default"))
+    ended = known.groupBy("months_on_book").agg(F.count("*").alias("ended"), F.sum("default").alias("defaults"))
+    # One row per month on book: at most the span of the data.
+    months = ended.agg(F.max("months_on_book").alias("last")).where("last is not null").select(F.explode(F.sequence(F.lit(0), "last")).alias("months_on_book"))
+    table = months.join(ended, "months_on_book", "left").na.fill(0, ["ended", "defaults"])
+    onward = Window.partitionBy().orderBy("months_on_book")
+    table = table.withColumn("at_risk", F.sum("ended").over(onward.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    table = table.withColumn("hazard", col("defaults") / col("at_risk"))
+    survived = F.aggregate(F.collect_list("hazard").over(onward), F.lit(1.0), lambda left, hazard: left * (1 - hazard))
+    return table.select("months_on_book", "at_risk", "defaults", "hazard", (1 - survived).alias("default_probability"))
+
+
+def default_life_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return default_life_table(read_loans(spark, data_dir))

@@ -46,8 +46,11 @@ def check_read_only(spark: SparkSession, sql: str) -> str:
         kind = node.getClass().getSimpleName()
         if kind not in READING:
             raise UnsafeQuery(f"a {kind} is not part of a read-only query")
-        if kind == "UnresolvedRelation" and node.multipartIdentifier().mkString(".").lower() not in known:
-            raise UnsafeQuery(f"only {VIEW} can be read")
+        if kind == "UnresolvedRelation":
+            # A name in several parts can be a file format and a path, so only single names are read.
+            name = node.multipartIdentifier()
+            if name.size() != 1 or name.apply(0).lower() not in known:
+                raise UnsafeQuery(f"only {VIEW} can be read")
         for name in _functions(node):
             if name.rpartition(".")[2] in REFLECTION:
                 raise UnsafeQuery(f"{name} is not allowed")

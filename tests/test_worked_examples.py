@@ -70,7 +70,8 @@ def test_a_constant_column_has_no_correlation(loans):
 @pytest.mark.parametrize(
     "sql",
     ["SELECT java_method('java.lang.System', 'getProperty', 'user.name')", "SELECT `reflect`('java.lang.System', 'lineSeparator') FROM loan_default",
-     "SELECT * FROM text.`/etc/hostname`", "SELECT (SELECT max(value) FROM text.`/etc/hostname`) FROM loan_default", "SELECT * FROM other_table"],
+     "SELECT * FROM text.`/etc/hostname`", "SELECT (SELECT max(value) FROM text.`/etc/hostname`) FROM loan_default", "SELECT * FROM other_table",
+     "WITH `text./etc/hostname` AS (SELECT 1 a) SELECT * FROM text.`/etc/hostname`"],
 )
 def test_sql_reads_only_the_loan_book(spark, small_dir, sql):
     with pytest.raises(UnsafeQuery):
@@ -81,6 +82,11 @@ def test_sql_accepts_marks_inside_text(spark, small_dir):
     assert tuple(readonly_sql(spark, small_dir, "SELECT 'a;b' AS x, 'a--b' AS y FROM loan_default LIMIT 1").first()) == ("a;b", "a--b")
 
 
+def test_sql_accepts_named_subqueries(spark, small_dir):
+    sql = "WITH ages AS (SELECT Age FROM loan_default), `odd.name` AS (SELECT count(*) n FROM ages) SELECT n FROM `odd.name`"
+    assert readonly_sql(spark, small_dir, sql).first()["n"] == loan_book(spark, small_dir).count()
+
+
 def test_answers_list_every_group(spark, small_dir):
     answer = next(r["answer"] for r in agent_question_answering_job(spark, small_dir).collect() if "by education" in r["question"])
     groups = [r[0] for r in loan_book(spark, small_dir).select("Education").distinct().collect()]
