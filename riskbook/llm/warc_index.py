@@ -136,22 +136,38 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     return materialize(ordered.mapInArrow(write, DIRECTORY), "capture-directory")
 
 
-def read_captures(directory: DataFrame, urls: list[str] | None = None, payloads: bool = True) -> DataFrame:
-    """Read captures back over the index: all, or those of a few ``urls``.
+def blocks_of_urls(directory: DataFrame, urls: DataFrame) -> DataFrame:
+    """Rows of the directory whose blocks may hold captures of a ``url`` in ``urls``, each with the ``keys`` to find there.
 
-    For given URLs the directory is filtered to the blocks that may hold them, each block is searched by
-    bisection, and only the matching records are read. Without URLs a block's records, which lie side by
-    side, come with one read. ``payload_bytes`` and ``payload`` of a revisit are null.
+    Archives follow each other in key order. Their bounds, one pair per writing task, are searched by bisection;
+    then each key meets the blocks of its own archive only.
+    """
+    bounds = directory.groupBy("archive").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last")).collect()
+    bounds.sort(key=lambda row: (row["first"], row["last"]))
+    names, first, last = ([row[name] for row in bounds] for name in ("archive", "first", "last"))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_pylist()
+            found = [(names[k], key) for key in keys for k in range(bisect.bisect_left(last, key), bisect.bisect_right(first, key))]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in (0, 1)], ["archive", "key"])
+
+    sought = urls.select(url_key(F.col("url")).alias("key")).distinct().mapInArrow(place, "archive string, key string")
+    met = directory.join(sought, "archive").where("key between first_key and last_key")
+    return met.groupBy(directory.columns).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+
+
+def read_captures(directory: DataFrame, urls: DataFrame | None = None, payloads: bool = True) -> DataFrame:
+    """Read captures back over the index: all, or those of the column ``url`` of ``urls``.
+
+    For given URLs only the blocks that may hold them are opened, each is searched by bisection, and only the
+    matching records are read. Without URLs a block's records, which lie side by side, come with one read. A
+    URL that was never captured gives no row, a repeated one no more rows than once, and a null finds the
+    captures without URL. ``payload_bytes`` and ``payload`` of a revisit are null.
     """
     store_of = directory.sparkSession.sparkContext.getCheckpointDir()
-    wanted = None
     if urls is not None:
-        keys = directory.sparkSession.createDataFrame([(u,) for u in urls], "url string").select(url_key(F.col("url")))
-        wanted = sorted({row[0] for row in keys.collect()})
-        hit = F.lit(False)
-        for key in wanted:
-            hit |= (F.col("first_key") <= key) & (F.col("last_key") >= key)
-        directory = directory.where(hit)
+        directory = materialize(blocks_of_urls(directory, urls), "sought-blocks")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(store_of)
@@ -160,8 +176,8 @@ def read_captures(directory: DataFrame, urls: list[str] | None = None, payloads:
             with store.open_input_file(block["captures"]) as index:
                 lines = [json.loads(x) for x in zlib.decompress(index.read_at(block["size"], block["at"])).decode().split("\n")]
             spans = [(0, len(lines))]
-            if wanted is not None:
-                spans = [(bisect.bisect_left(lines, [key]), bisect.bisect_left(lines, [key + "\0"])) for key in wanted]
+            if "keys" in block:
+                spans = [(bisect.bisect_left(lines, [key]), bisect.bisect_left(lines, [key + "\0"])) for key in block["keys"]]
             with store.open_input_file(block["archive"]) as archive:
                 for start, stop in spans:
                     if start == stop:
@@ -180,9 +196,16 @@ def read_captures(directory: DataFrame, urls: list[str] | None = None, payloads:
 
 
 def page_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages, read every capture back over the index, and report what the archives hold."""
-    directory = write_archives(read_table(spark, data_dir, "pages"))
+    """Archive all pages, read every capture back over the index, and report what the archives hold.
+
+    The URLs of pages whose id is divisible by 100 are also looked up one by one; ``found_by_url`` tells whether
+    that led to the page's capture, and is null for other pages."""
+    pages = read_table(spark, data_dir, "pages")
+    directory = write_archives(pages)
     held = materialize(read_captures(directory, payloads=False).drop("payload", "url"), "captures")
+    found = read_captures(directory, pages.where("page_id % 100 = 0").select("url"), payloads=False)
+    found = found.where("page_id % 100 = 0").select("page_id", "payload_digest", F.lit(True).alias("found")).distinct()
     sizes = held.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes"))
-    joined = held.join(sizes.distinct(), ["refers_to", "payload_digest"], "left")
-    return joined.select("page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    joined = held.join(sizes.distinct(), ["refers_to", "payload_digest"], "left").join(found, ["page_id", "payload_digest"], "left")
+    found_by_url = F.when(F.col("page_id") % 100 == 0, F.coalesce("found", F.lit(False))).alias("found_by_url")
+    return joined.select("page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to", found_by_url)

@@ -130,6 +130,15 @@ def test_archives_give_back_every_page(spark, monkeypatch):
         assert found[k]["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (found[k]["record_type"], found[k]["refers_to"]) == (("response", None) if k == last else ("revisit", last))
         assert k != last or bytes(found[k]["payload"]) == payload
-    one = warc_index.read_captures(directory, [urls[2], urls[9]]).collect()
-    assert {r["page_id"] for r in one} == {2, 9}
+    captures_of = lambda *sought: sorted(r["page_id"] for r in warc_index.read_captures(directory, spark.createDataFrame([(u,) for u in sought], "url string")).collect())
+    assert captures_of(urls[2], urls[9], urls[9], "http://s1.example.com/never") == [2, 9]
+    assert captures_of(None) == [0] and captures_of() == [] and captures_of(*urls) == list(range(len(urls)))
     assert warc_index.read_captures(warc_index.write_archives(pages.limit(0))).count() == 0
+
+
+def test_pages_are_found_again_by_their_url(spark, tmp_path):
+    rows = [(k, "http://hot.example.com/" if k % 3 else f"http://s{k}.example.com/", f"page {k % 150}") for k in range(1201)] + [(100, "http://twice.example.com/", "other"), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5).write.parquet(f"{tmp_path}/pages.parquet")
+    found = warc_index.page_archive_round_trip(spark, str(tmp_path)).collect()
+    assert sorted(r["page_id"] for r in found) == sorted(k for k, _, _ in rows if k is not None)
+    assert all(r["found_by_url"] == (True if r["page_id"] % 100 == 0 else None) for r in found)
