@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.llm.common import bounded_sample, pieces, read_table
+from riskbook.llm.common import pieces, read_table
+from riskbook.session import materialize
 
 #: Items that share one latent space and one pass over the documents.
 BLOCK_ITEMS = 256
@@ -27,6 +28,8 @@ PASSAGE, STEP = 48, 12
 #: Words in more than this share of the documents say little about an item; they count only for items of whose
 #: words the others are less than the share ``TELLING``. It must exceed the share that may be reworded.
 COMMON, TELLING = 0.02, 0.5
+#: Products of two words that a task holds before it hands them on.
+MOST_PRODUCTS = 4_000_000
 MARKS = bytes(32 if b < 48 or 57 < b < 65 or 90 < b < 97 or 122 < b < 128 else b for b in range(256))
 
 
@@ -130,42 +133,80 @@ def document_frequencies(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple
     return out[:-1], int(out[-1])
 
 
-def latent_basis(sample: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix whose rows are the sample's passages and the
-    items (these weigh as much as all passages). Each round multiplies a random subspace by the matrix and
-    its transpose, in parallel over the passages."""
+def merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the sum of each one's values."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, values, len(keys))
+
+
+def word_products(docs: DataFrame, vocabulary: dict[bytes, int], idf: np.ndarray) -> DataFrame:
+    """``a``, ``b`` and ``product`` for terms that share a passage: the product of their columns in the TF-IDF matrix
+    whose rows are the passages of all documents, each divided by its length. Of ``(a, b)`` and ``(b, a)``, whose
+    products are equal, the parts may stand under either. The row ``(-1, -1)`` counts the passages."""
+    shared, width = docs.sparkSession.sparkContext.broadcast((vocabulary, idf)), len(vocabulary)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys // width), pa.array(keys % width), pa.array(values, pa.float64())], ["a", "b", "product"])
+
+        words, weight = shared.value
+        keys, values, count = np.zeros(0, np.int64), np.zeros(0), 0
+        for batch in pieces(batches, "text"):
+            hits = find_hits(batch.column("text").to_pylist(), words, weight)
+            _, lo, hi = passages(hits.place, hits.begin, 1)
+            if not len(lo):
+                continue
+            count += len(lo)
+            term, w, at = hits.term, weight[hits.term].astype(np.float64), np.arange(len(hits.term))
+            squares = running_sum(w * w)
+            share = running_sum(1 / (squares[hi] - squares[lo]))
+            # The passages that hold a word are those from ``first`` to before ``end``.
+            first, end = np.searchsorted(hi, at, side="right"), np.searchsorted(lo, at, side="right")
+            for apart in range(len(term)):
+                left = np.flatnonzero(end[: len(term) - apart] > first[apart:])
+                if not len(left):
+                    break
+                right = left + apart
+                product = w[left] * w[right] * (share[end[left]] - share[first[right]])
+                more = merged(term[left] * width + term[right], product if apart else product / 2)
+                keys, values = np.r_[keys, more[0]], np.r_[values, more[1]]
+                if len(keys) > MOST_PRODUCTS:
+                    keys, values = merged(keys, values)
+                    if len(keys) > MOST_PRODUCTS // 2:
+                        yield rows(keys, values)
+                        keys, values = keys[:0], values[:0]
+        yield rows(*merged(keys, values))
+        yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([-1]), pa.array([float(count)])], ["a", "b", "product"])
+
+    found = docs.select("text").mapInArrow(multiply, "a long, b long, product double")
+    return found.groupBy("a", "b").agg(F.sum("product").alias("product"))
+
+
+def latent_basis(products: DataFrame, idf: np.ndarray, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+    """Leading right singular vectors of the TF-IDF matrix whose rows are all passages and the items (these weigh as
+    much as all passages). Each round multiplies a random subspace by the matrix and its transpose, in parallel over
+    the ``products`` of its columns."""
     rng = np.random.default_rng(3)
     basis = np.linalg.qr(rng.normal(size=(len(idf), min(rank, len(idf)))))[0].astype(np.float32)
+    passages_seen = products.where("a < 0").first()["product"]
     for _ in range(rounds):
-        shared = sample.sparkSession.sparkContext.broadcast((vocabulary, idf, basis))
+        shared = products.sparkSession.sparkContext.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, weight, q = shared.value
-            product, count = np.zeros_like(q), 0
-            for batch in pieces(batches, "text"):
-                hits = find_hits(batch.column("text").to_pylist(), words, weight)
-                _, lo, hi = passages(hits.place, hits.begin, 1)
-                term = hits.term
-                if len(lo):
-                    w = weight[term]
-                    squares = running_sum(w * w)
-                    latent = running_sum(w[:, None] * q[term])
-                    latent = (latent[hi] - latent[lo]) / (squares[hi] - squares[lo])[:, None]
-                    # Each word gets the sum over the passages that hold it.
-                    latent, at = running_sum(latent), np.arange(len(term))
-                    held = latent[np.searchsorted(lo, at, side="right")] - latent[np.searchsorted(hi, at, side="right")]
-                    order = np.argsort(term, kind="stable")
-                    first = np.flatnonzero(np.r_[True, np.diff(term[order]) > 0])
-                    product[term[order][first]] += np.add.reduceat((w[:, None] * held)[order], first, axis=0).astype(np.float32)
-                count += len(lo)
-            yield pa.RecordBatch.from_pylist([{"product": product.tobytes(), "n": count}])
-
-        parts = sample.select("text").mapInArrow(multiply, "product binary, n long").collect()
-        product = np.zeros_like(basis)
-        for part in parts:
-            product += np.frombuffer(part["product"], np.float32).reshape(basis.shape)
-        rows = sum(part["n"] for part in parts)
-        product += max(1.0, rows / len(items)) * (items.T @ (items @ basis))
+            q = shared.value
+            out = np.zeros_like(q)
+            for batch in batches:
+                a, b, product = (column.to_numpy() for column in batch.columns)
+                for to, by in ((a, b), (b, a)):
+                    order = np.argsort(to, kind="stable")
+                    first = np.flatnonzero(np.diff(to[order], prepend=-1))
+                    if len(first):
+                        out[to[order][first]] += np.add.reduceat(product[order, None].astype(np.float32) * q[by[order]], first, axis=0)
+            yield pa.RecordBatch.from_pylist([{"out": out.tobytes()}])
+
+        product = max(1.0, passages_seen / len(items)) * (items.T @ (items @ basis))
+        for part in products.where("a >= 0").coalesce(8).mapInArrow(multiply, "out binary").collect():
+            product += np.frombuffer(part["out"], np.float32).reshape(basis.shape)
         basis = np.linalg.qr(product)[0].astype(np.float32)
     return basis
 
@@ -186,7 +227,7 @@ def telling_words(words: list[list[bytes]], vocabulary: dict[bytes, int], seen:
     return own, enough
 
 
-def latent_items(docs: DataFrame, block: list, rank: int, sample_rows: int, least: float) -> LatentItems:
+def latent_items(docs: DataFrame, block: list, rank: int, least: float) -> LatentItems:
     words = [words_of(row["text"]) for row in block]
     vocabulary = {word: k for k, word in enumerate(sorted({w for ws in words for w in ws}))}
     seen, total = document_frequencies(docs, vocabulary)
@@ -197,8 +238,7 @@ def latent_items(docs: DataFrame, block: list, rank: int, sample_rows: int, leas
         np.add.at(rows[k], [vocabulary[w] for w in ws], 1)
     rows *= idf
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    sample = bounded_sample(docs.where("text is not null"), "doc_id", sample_rows).repartition(8)
-    basis = latent_basis(sample, vocabulary, idf, rows, rank)
+    basis = latent_basis(materialize(word_products(docs, vocabulary, idf), "word-products"), idf, rows, rank)
     directions = rows @ basis
     directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-9)
     answers = [answer_of(row["text"]) for row in block]
@@ -247,14 +287,13 @@ def search_items(docs: DataFrame, items: LatentItems, cosine: float, least: floa
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, rank: int = BLOCK_ITEMS, cosine: float = 0.15, least: float = 0.75, least_answer: float = 0.6, sample_rows: int = 2000
+    docs: DataFrame, benchmark: DataFrame, rank: int = BLOCK_ITEMS, cosine: float = 0.15, least: float = 0.75, least_answer: float = 0.6
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``shared_words`` (share of the item's words found in the same order),
     ``shared_answer`` (the same for its last sentence) and ``cosine`` of every item found in a document.
 
-    Word statistics cover all documents; the latent space is fitted on the items and a sample of at most
-    ``sample_rows`` documents, and every passage is searched. Items without words and null texts match
-    nothing; an item listed twice is reported twice; an empty benchmark gives no rows.
+    Word statistics and the latent space cover the items and all documents, and every passage is searched. Items
+    without words and null texts match nothing; an item listed twice is reported twice; an empty benchmark gives no rows.
     """
     found = docs.select("doc_id").limit(0).selectExpr("doc_id", "0L item_id", "0D shared_words", "0D shared_answer", "0D cosine")
     block = []
@@ -263,9 +302,9 @@ def benchmark_matches(
         if words_of(row["text"]):
             block.append(row)
         if len(block) == BLOCK_ITEMS:
-            found, block = found.union(search_items(docs, latent_items(docs, block, rank, sample_rows, least), cosine, least, least_answer)), []
+            found, block = found.union(search_items(docs, latent_items(docs, block, rank, least), cosine, least, least_answer)), []
     if block:
-        found = found.union(search_items(docs, latent_items(docs, block, rank, sample_rows, least), cosine, least, least_answer))
+        found = found.union(search_items(docs, latent_items(docs, block, rank, least), cosine, least, least_answer))
     return found
 
 

@@ -84,6 +84,25 @@ def test_short_benchmark_items_are_found_in_many_copies_among_strange_words(spar
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(k, 1) for k in range(0, 900, 3)}
 
 
+def test_latent_space_is_fitted_on_the_passages_of_all_documents(spark):
+    rng = np.random.default_rng(8)
+    terms, weight = [f"term{k}" for k in range(8)], np.r_[0, np.linspace(1, 3, 7)].astype(np.float32)
+    # Made-up texts; the first words and the length keep all passages at the same places in every batch.
+    texts = [["filler"] * 48 + rng.choice([*terms, *["filler"] * 12], 12 * int(rng.integers(0, 8))).tolist() for _ in range(2500)]
+    expected, count = np.zeros((8, 8)), 0
+    for words in texts:
+        for start in range(0, len(words), decontamination.STEP):
+            part = [terms.index(w) for w in words[start : start + decontamination.PASSAGE] if w in terms[1:]]
+            row = np.bincount(part, weight[part], 8)
+            if part:
+                expected, count = expected + np.outer(row, row) / (weight[part] ** 2).sum(), count + 1
+    docs = spark.createDataFrame([(" ".join(words),) for words in texts] + [(None,)], "text string").repartition(3)
+    found = {(r["a"], r["b"]): r["product"] for r in decontamination.word_products(docs, {t.encode(): k for k, t in enumerate(terms)}, weight).collect()}
+    assert found.pop((-1, -1)) == count
+    both = np.array([[found.get((a, b), 0) + found.get((b, a), 0) for b in range(8)] for a in range(8)])
+    assert np.allclose(both, expected)
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontamination.common_subsequence([], list("ab")) == 0
