@@ -180,18 +180,72 @@ def _links(node: np.ndarray, size: np.ndarray, ask: np.ndarray, long: np.ndarray
     return a, b
 
 
+def size_classes(largest: int, percent: int) -> np.ndarray:
+    """Least size of each class of set sizes, to two classes beyond ``largest``. Similar sets are in one class or in two
+    side by side."""
+    bounds = [1]
+    while len(bounds) < 3 or bounds[-3] <= largest:
+        bounds.append(100 * bounds[-1] // percent + 1)
+    return np.array(bounds)
+
+
+def shared_subsets(rows: DataFrame, percent: int) -> DataFrame:
+    """``component``, ``node`` and ``key`` for ``rows`` with ``size`` and ``tokens``, where similar sets have a key in common.
+
+    The sizes of two sets limit how many members only one of them has. If all members are dealt by hash into one more
+    subset than that, the two sets agree in one subset at least. A key stands for a whole subset, so it is far rarer
+    than a single shingle.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            component, node, size = (batch.column(c).to_numpy() for c in ("component", "node", "size"))
+            tokens, lengths = batch.column("tokens").flatten().to_numpy().view(np.uint64), batch.column("tokens").value_lengths().to_numpy()
+            bounds = size_classes(int(size.max()), percent)
+            own = np.searchsorted(bounds, size, side="right") - 1
+            for level in (own, own + 1):  # to meet smaller partners, and larger ones
+                subsets = 2 * (bounds[level + 1] - 1) * (100 - percent) // (100 + percent) + 1
+                first = np.cumsum(subsets) - subsets
+                of = np.repeat(np.arange(len(node)), subsets)
+                key = (level[of] << 32 | np.arange(len(of)) - first[of]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                place = (tokens >> np.uint64(8)) % np.repeat(subsets, lengths).astype(np.uint64)
+                np.add.at(key, np.repeat(first, lengths) + place.astype(np.int64), tokens)
+                yield pa.RecordBatch.from_arrays([pa.array(component[of]), pa.array(node[of]), pa.array(key.view(np.int64))], ["component", "node", "key"])
+
+    return rows.select("component", "node", "size", "tokens").mapInArrow(deal, "component long, node long, key long")
+
+
+def families(prefixes: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of documents that may be similar, directly or over others.
+
+    Documents whose prefixes share shingles (``keys``) are a family. Common passages chain unlike documents into ever
+    larger ones, so those beyond ``PART_ROWS`` documents are split into families that share whole subsets."""
+    first = keys.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    stars = keys.join(first, "token").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    family = materialize(connected_components(stars), "families")
+    large = family.groupBy("component").count().where(F.col("count") > PART_ROWS).select("component")
+    chained = materialize(family.join(large, "component", "left_semi"), "chained-families")
+    if chained.isEmpty():
+        return family
+    subsets = materialize(shared_subsets(prefixes.join(few_or_all(chained), "node"), percent), "shared-subsets")
+    first = subsets.groupBy("component", "key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    stars = subsets.join(first, ["component", "key"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    closer = connected_components(stars).select("node", "component")
+    return materialize(family.join(large, "component", "left_anti").select("node", "component").unionByName(closer), "families")
+
+
 def shingle_links(prefixes: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between documents of ``prefixes`` that connect the same ones as all similar pairs do.
 
-    Documents whose prefixes share shingles, directly or over others, are a family, and most families fit one
-    task. Larger ones are dealt into parts, and each two parts meet in a task of their own. Families of more than
-    ``FAMILY_PARTS`` parts meet by shingle of the prefix instead, and crowded shingles are dealt likewise.
+    Documents are compared within their family, and most families fit one task. Larger ones are dealt into parts,
+    and each two parts meet in a task of their own. Families of more than ``FAMILY_PARTS`` parts meet by shingle of
+    the prefix instead, and crowded shingles are dealt likewise.
     """
     keys = prefixes.select("node", F.explode(F.slice("tokens", F.lit(1), F.col("short").cast("int"))).alias("token"))
     keys = materialize(keys, "prefix-shingles")
-    first = keys.groupBy("token").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    stars = keys.join(first, "token").select(F.col("node").alias("a"), F.col("first").alias("b"))
-    family = materialize(connected_components(stars), "families")
+    family = families(prefixes, keys, percent)
     large = family.groupBy("component").count().where(F.col("count") > PART_ROWS * FAMILY_PARTS).select("component")
     whole = family.join(large, "component", "left_anti").select("node", F.lit(0).alias("kind"), F.col("component").alias("key"))
     split = keys.join(family.join(large, "component", "left_semi"), "node").select("node", F.lit(1).alias("kind"), F.col("token").alias("key"))

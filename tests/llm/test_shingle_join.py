@@ -60,6 +60,37 @@ def test_large_families_meet_in_parts_and_by_shingle(spark, monkeypatch):
     assert found(spark, rows, shingle=3, percent=90) == sorted(plain_groups(rows, 3, 90))
 
 
+def test_common_passages_do_not_multiply_the_documents_to_compare(spark, monkeypatch):
+    monkeypatch.setattr(sj, "PART_ROWS", 8)
+    written, write = {}, sj.materialize
+
+    def noted(df, name):
+        written[name] = write(df, name)
+        return written[name]
+
+    monkeypatch.setattr(sj, "materialize", noted)
+    rng = np.random.default_rng(4)
+    passages = [" ".join(f"w{k}" for k in rng.integers(0, 5000, 40)) for _ in range(12)]
+    rows = [(k, " ".join(passages[i] for i in rng.permutation(12)[:4])) for k in range(100)]
+    rows += [(k + 100, text + " end") for k, text in rows[:10]]
+    assert found(spark, rows, shingle=3, percent=90) == sorted(plain_groups(rows, 3, 90))
+    assert written["dealt-documents"].count() <= len(rows)
+
+
+def test_similar_sets_agree_in_a_subset(spark):
+    rng, rows = np.random.default_rng(5), []
+    for pair in range(200):
+        size = int(rng.integers(10, 400))
+        union = rng.integers(-(2**63), 2**63 - 1, size)
+        only = rng.permutation(size)[: size // 10]
+        cut = int(rng.integers(0, len(only) + 1))
+        for side, without in enumerate((only[:cut], only[cut:])):
+            tokens = np.delete(union, without)
+            rows.append((pair, 2 * pair + side, len(tokens), tokens.tolist()))
+    keys = sj.shared_subsets(spark.createDataFrame(rows, "component long, node long, size long, tokens array<long>"), 90)
+    assert keys.groupBy("component", "key").count().where("count > 1").select("component").distinct().count() == 200
+
+
 def test_longer_prefixes_ask_for_more_matches():
     rng = np.random.default_rng(3)
     lone = np.sort(rng.integers(1, 3, 200))
