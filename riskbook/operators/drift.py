@@ -15,6 +15,7 @@ from riskbook.operators.loan_book import loan_book
 from riskbook.operators.prefix import running_totals
 from riskbook.operators.quantiles import long_values
 from riskbook.schema import APPLICANT_COLUMNS, CANONICAL_LABELS, NUMERIC_INPUTS
+from riskbook.session import materialize
 from riskbook.sources.tables import read_applications
 
 col = F.col
@@ -25,25 +26,36 @@ LEAST_SHARE = 0.0001
 
 def deciles(book: DataFrame, columns: list[str]) -> dict[str, list[float]]:
     """Nine values per column: the smallest ones that at least 1/10, 2/10, ... of its values don't exceed."""
-    counts = running_totals(long_values(book, columns), ["value"], {"n": F.lit(1)}, partition=["column_name"])
-    totals = long_values(book, columns).groupBy("column_name").agg(F.count("*").alias("total"))
+    # Written first, because the running totals read their input several times.
+    values = materialize(long_values(book, columns).groupBy("column_name", "value").agg(F.count("*").alias("n")), "value-counts")
+    counts = running_totals(values, ["value"], {"n": col("n")}, partition=["column_name"], keys_unique=True)
+    totals = values.groupBy("column_name").agg(F.sum("n").alias("total"))
     reached = counts.join(totals, "column_name")
     cuts = [F.min(F.when(10 * col("cum_n") >= i * col("total"), col("value"))).alias(f"d{i}") for i in range(1, 10)]
     return {row[0]: list(row[1:]) for row in reached.groupBy("column_name").agg(*cuts).collect()}
 
 
-def attribute_class(name: str, cuts: dict[str, list[float]]) -> Column:
-    """The class of a value: deciles below it, or its label; other texts share one class, and so do nulls."""
-    if name in NUMERIC_INPUTS:
-        below = sum((F.when(col(name).cast("double") > cut, 1).otherwise(0) for cut in cuts.get(name, [])), F.lit(0))
-        return F.when(col(name).isNull(), "null").otherwise(below.cast("string"))
-    return F.when(col(name).isNull(), "null").when(col(name).isin(CANONICAL_LABELS[name]), F.concat(F.lit("="), col(name))).otherwise("other")
+def attribute_cell(name: str, cuts: dict[str, list[float]]) -> Column:
+    """What decides the class of an attribute: a ``value`` and the deciles it is compared with, or the class itself as
+    ``label``. Unknown texts share one class."""
+    number = name in NUMERIC_INPUTS
+    known = F.when(col(name).isNull(), "null").when(col(name).isin(CANONICAL_LABELS.get(name, [])), F.concat(F.lit("="), col(name))).otherwise("other")
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        (col(name) if number else F.lit(None)).cast("double").alias("value"),
+        F.array(*map(F.lit, cuts.get(name, []))).cast("array<double>").alias("deciles"),
+        (F.lit(None).cast("string") if number else known).alias("label"),
+    )
 
 
 def class_counts(rows: DataFrame, cuts: dict[str, list[float]], group: list[str]) -> DataFrame:
-    """Per group and column: ``n`` rows and ``classes``, a map from class to its rows."""
-    cells = F.array(*[F.struct(F.lit(name).alias("column_name"), attribute_class(name, cuts).alias("class")) for name in APPLICANT_COLUMNS])
-    counted = rows.select(*group, F.inline(cells)).groupBy(*group, "column_name", "class").agg(F.count("*").alias("n"))
+    """Per group and column: ``n`` rows and ``classes``, a map from class to its rows. The class of a number is how many
+    deciles lie below it; nulls are a class of their own."""
+    # Numbers are compared after the columns became rows: one small expression, which is compiled, instead of one per column.
+    cells = rows.select(*group, F.inline(F.array(*[attribute_cell(name, cuts) for name in APPLICANT_COLUMNS])))
+    below = sum((F.when(col("value") > F.get("deciles", F.lit(i)), 1).otherwise(0) for i in range(9)), F.lit(0))
+    found = F.coalesce("label", F.when(col("value").isNull(), "null"), below.cast("string")).alias("class")
+    counted = cells.select(*group, "column_name", found).groupBy(*group, "column_name", "class").agg(F.count("*").alias("n"))
     return counted.groupBy(*group, "column_name").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("classes"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskbook.operators.cohorts import vintage_default_curves
 from riskbook.operators.dashboards import decision_cutoff_comparison
+from riskbook.operators import drift as drift_module
 from riskbook.operators.drift import application_drift
 from riskbook.operators.pareto import purpose_loss_pareto
 from riskbook.operators.quality import loan_label_repair, unknown_labels
@@ -85,6 +86,19 @@ def test_vintages_count_a_default_from_its_first_month(spark):
     ]
 
 
+def test_deciles_put_each_distinct_value_in_order_once(spark, monkeypatch):
+    ordered, running_totals = [], drift_module.running_totals
+
+    def noted(rows, *args, **options):
+        ordered.append(rows.count())
+        return running_totals(rows, *args, **options)
+
+    monkeypatch.setattr(drift_module, "running_totals", noted)
+    book = spark.createDataFrame([(k % 7,) for k in range(100)] + [(None,)], "Income int")
+    assert drift_module.deciles(book, ["Income"]) == {"Income": [0, 1, 1, 2, 3, 4, 4, 5, 6]}
+    assert ordered == [7]
+
+
 def test_drift_is_the_stability_index_over_deciles_and_labels(spark):
     ages = [20, 20, 25, 30, 35, 40, 45, 50, 55, 60, 65, None]
     book = _loans(spark, [{"LoanID": str(i), "Age": age, "Education": "PhD" if i % 2 else "MBA"} for i, age in enumerate(ages)])
